@@ -277,13 +277,16 @@ def worst_health_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country-day that needs an alert, with its drivers."""
-    return alert_days(gold.compute_regional_condition(spark, data_dir))
+    """Every country-day that needs an alert, with its drivers.
+
+    Ranks the stored condition table: the rank reads its input twice (rows and
+    per-partition counts), which is cheap on stored files."""
+    return alert_days(gold.gold_regional_condition(spark, data_dir))
 
 
 def ordinal_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-days ordered by condition, EXCELLENT to CRITICAL."""
-    return ordinal_sort(gold.compute_regional_condition(spark, data_dir))
+    """Country-days ordered by condition, EXCELLENT to CRITICAL (over the stored table)."""
+    return ordinal_sort(gold.gold_regional_condition(spark, data_dir))
 
 
 def market_region_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
