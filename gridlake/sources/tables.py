@@ -87,6 +87,31 @@ def load_reference_tables(spark: SparkSession, data_dir: str, database: str = RE
     return out
 
 
+def load_reference_csv(spark: SparkSession, folder: str, names: Sequence[str], database: str = REFERENCE,
+                       schemas: dict[str, StructType] | None = None) -> DataFrame:
+    """Load ``<folder>/<name>.csv`` lookup files (with a header) into ``ref_<name>``
+    tables, replacing each whole, and report rows and columns written.
+
+    A declared schema is used where one is given (the header must then match
+    it, checked by Spark); otherwise column types are inferred."""
+    schemas = schemas or {}
+    reports = []
+    for name in names:
+        reader = spark.read.option("header", True)
+        if name in schemas:
+            reader = reader.schema(schemas[name]).option("enforceSchema", False)
+        else:
+            reader = reader.option("inferSchema", True)
+        stored = table_overwrite(reader.csv(f"{folder.rstrip('/')}/{name}.csv"), f"ref_{name}", database)
+        reports.append(stored.groupBy().count()
+                       .selectExpr(f"'ref_{name}' AS table_name", "count AS row_count",
+                                   f"CAST({len(stored.columns)} AS INT) AS column_count"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def reference_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load regions, bidding zones, substations and sites into reference tables."""
     return load_reference_tables(spark, data_dir)

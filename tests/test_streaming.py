@@ -85,3 +85,14 @@ def test_parquet_feed_keeps_every_row(spark):
     assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
     again = ingest.bronze_prices_stream(spark, folder)  # a restart adds nothing
     assert again.count() == source.count()
+
+
+def test_reference_csv_load(spark, tmp_path):
+    # A made-up two-row region lookup.
+    (tmp_path / "regions.csv").write_text("region_code,region_name,country,population,area_km2\n"
+                                          "SE-01,Stockholm,Sweden,100,10\nFI-01,Helsinki,Finland,200,20\n")
+    from gridlake.sources import tables
+    report = tables.load_reference_csv(spark, str(tmp_path), ["regions"], database="reference_test",
+                                       schemas={"regions": raw.GRID_REGIONS}).collect()
+    assert [(r.table_name, r.row_count, r.column_count) for r in report] == [("ref_regions", 2, 5)]
+    assert spark.table("reference_test.ref_regions").where("population = 200").count() == 1
