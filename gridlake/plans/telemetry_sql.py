@@ -35,7 +35,7 @@ SELECT {VCLASS} AS voltage_class, CAST(count(*) AS BIGINT) AS readings, CAST(cou
 FROM readings GROUP BY 1"""
 
 TELEMETRY_FREQUENCY_DEVIATION_SQL = f"""WITH {READINGS}
-SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS reading_hour, CAST(count(frequency_hz) AS BIGINT) AS readings,
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS reading_hour, CAST(count(frequency_hz) AS BIGINT) AS readings,
   avg(frequency_hz - 50) AS avg_deviation_hz, min(frequency_hz - 50) AS min_deviation_hz, max(frequency_hz - 50) AS max_deviation_hz
 FROM readings GROUP BY 1"""
 
