@@ -26,8 +26,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     The rows are range-partitioned and sorted; each row's position is its
     index inside its sorted partition plus the row count of all earlier
     partitions. Those counts form a table with one row per partition, so the
-    only data brought together is that small table."""
+    only data brought together is that small table.
+
+    The numbered rows are read twice (for the counts and for the rows), so when
+    the session has a checkpoint folder they are checkpointed first: the input
+    is then computed once, and a lost executor re-reads the stored rows instead
+    of re-running the sort."""
     tagged = df.sort(*order).withColumn("__mid", F.monotonically_increasing_id())
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), _PART_BITS)
     local = F.col("__mid") - F.shiftleft(part, _PART_BITS)
     counts = tagged.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))

@@ -151,15 +151,17 @@ def add_audit_columns(df: DataFrame, processed_at: Column | None = None) -> Data
     })
 
 
-def silver_events(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Raw incidents -> silver incident table."""
+def silver_events(raw: DataFrame, processed_at: Column | None = None, history: bool = True) -> DataFrame:
+    """Raw incidents -> silver incident table (``history=False`` leaves out the
+    24-hour substation history)."""
     df = (clean_events(raw)
           .transform(add_event_day)
           .transform(normalize_labels)
           .transform(add_calendar)
-          .transform(add_impact_metrics)
-          .transform(add_substation_history)
-          .transform(add_priority_band)
+          .transform(add_impact_metrics))
+    if history:
+        df = df.transform(add_substation_history)
+    df = (df.transform(add_priority_band)
           .transform(add_quality_score)
           .transform(lambda d: add_audit_columns(d, processed_at)))
     return drop_if_present(df, LEGACY_COLUMNS)

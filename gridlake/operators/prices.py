@@ -99,14 +99,17 @@ def add_audit_columns(df: DataFrame, processed_at: Column | None = None) -> Data
     })
 
 
-def silver_prices(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Raw quotes -> silver price table."""
+def silver_prices(raw: DataFrame, processed_at: Column | None = None, rolling: bool = True) -> DataFrame:
+    """Raw quotes -> silver price table.
+
+    ``rolling=False`` leaves out the per-zone change and 24-row statistics (and
+    the levels that read them), for consumers that do not use them."""
     df = (clean_prices(raw)
           .transform(add_report_day)
           .transform(normalize_market_type)
           .transform(parse_zone)
-          .transform(add_calendar)
-          .transform(add_price_statistics)
-          .transform(add_price_levels)
-          .transform(lambda d: add_audit_columns(d, processed_at)))
+          .transform(add_calendar))
+    if rolling:
+        df = df.transform(add_price_statistics).transform(add_price_levels)
+    df = df.transform(lambda d: add_audit_columns(d, processed_at))
     return drop_if_present(df, LEGACY_COLUMNS)

@@ -119,14 +119,16 @@ def add_audit_columns(df: DataFrame, processed_at: Column | None = None) -> Data
     })
 
 
-def silver_weather(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Raw observations -> silver weather table."""
+def silver_weather(raw: DataFrame, processed_at: Column | None = None, rolling: bool = True) -> DataFrame:
+    """Raw observations -> silver weather table (``rolling=False`` leaves out the
+    per-country change and 24-row statistics)."""
     df = (clean_weather(raw)
           .transform(add_report_day)
           .transform(normalize_region)
           .transform(normalize_alert_level)
           .transform(add_calendar)
-          .transform(add_indicators)
-          .transform(add_weather_statistics)
-          .transform(lambda d: add_audit_columns(d, processed_at)))
+          .transform(add_indicators))
+    if rolling:
+        df = df.transform(add_weather_statistics)
+    df = df.transform(lambda d: add_audit_columns(d, processed_at))
     return drop_if_present(df, LEGACY_COLUMNS)

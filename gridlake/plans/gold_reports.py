@@ -23,7 +23,10 @@ C = F.col
 
 # --- Top-k and ordered lists ---------------------------------------------------
 
-def top_price_days(market: DataFrame, k: int = 10) -> DataFrame:
+def top_price_days(market: DataFrame, k: int = 10, start_date: str | None = None) -> DataFrame:
+    """The ``k`` country-days with the highest average price, optionally from ``start_date`` on."""
+    if start_date is not None:
+        market = market.where(C("report_day") >= F.to_date(F.lit(start_date)))
     out = top_k(market, [C("avg_price_eur_mwh").desc_nulls_last(), C("report_day").asc_nulls_first(),
                          C("region").asc_nulls_first()], k)
     return out.select("rank", "report_day", "region", "avg_price_eur_mwh", "max_price_eur_mwh",

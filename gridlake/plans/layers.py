@@ -36,16 +36,19 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ops.clean_events(raw.load(spark, data_dir, "grid_events"))
 
 
-def silver_prices(spark: SparkSession, data_dir: str, processed_at: Column | None = None) -> DataFrame:
-    return price_ops.silver_prices(raw.load(spark, data_dir, "market_prices"), processed_at)
+def silver_prices(spark: SparkSession, data_dir: str, processed_at: Column | None = None,
+                  rolling: bool = True) -> DataFrame:
+    return price_ops.silver_prices(raw.load(spark, data_dir, "market_prices"), processed_at, rolling)
 
 
-def silver_weather(spark: SparkSession, data_dir: str, processed_at: Column | None = None) -> DataFrame:
-    return weather_ops.silver_weather(raw.load(spark, data_dir, "weather_readings"), processed_at)
+def silver_weather(spark: SparkSession, data_dir: str, processed_at: Column | None = None,
+                   rolling: bool = True) -> DataFrame:
+    return weather_ops.silver_weather(raw.load(spark, data_dir, "weather_readings"), processed_at, rolling)
 
 
-def silver_events(spark: SparkSession, data_dir: str, processed_at: Column | None = None) -> DataFrame:
-    return event_ops.silver_events(raw.load(spark, data_dir, "grid_events"), processed_at)
+def silver_events(spark: SparkSession, data_dir: str, processed_at: Column | None = None,
+                  history: bool = True) -> DataFrame:
+    return event_ops.silver_events(raw.load(spark, data_dir, "grid_events"), processed_at, history)
 
 
 def silver_assets(spark: SparkSession, data_dir: str, as_of_year: int = rules.DEFAULT_AS_OF_YEAR,
@@ -55,9 +58,13 @@ def silver_assets(spark: SparkSession, data_dir: str, as_of_year: int = rules.DE
 
 
 def operations(spark: SparkSession, data_dir: str, as_of_year: int = rules.DEFAULT_AS_OF_YEAR,
-               processed_at: Column | None = None) -> DataFrame:
-    """The operations table: every cleaned incident with a known substation."""
-    return ops_ops.silver_operations(silver_events(spark, data_dir, processed_at),
+               processed_at: Column | None = None, history: bool = False) -> DataFrame:
+    """The operations table: every cleaned incident with a known substation.
+
+    Reports read only incident, asset and impact columns, so by default the
+    incidents' 24-hour substation history is left out; ``history=True`` gives
+    the full stored table's columns."""
+    return ops_ops.silver_operations(silver_events(spark, data_dir, processed_at, history),
                                      silver_assets(spark, data_dir, as_of_year, processed_at))
 
 

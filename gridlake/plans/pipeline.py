@@ -59,9 +59,12 @@ def silver_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Integration jobs ------------------------------------------------------------------
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integ.integrated_fact(layers.silver_prices(spark, data_dir), layers.silver_weather(spark, data_dir),
-                                 layers.silver_events(spark, data_dir))
+def _fact(spark: SparkSession, data_dir: str, rolling: bool = True) -> DataFrame:
+    # The fact reads only base weather measures and incident scores, so the
+    # weather rolling statistics and substation history are not built for it.
+    return integ.integrated_fact(layers.silver_prices(spark, data_dir, rolling=rolling),
+                                 layers.silver_weather(spark, data_dir, rolling=False),
+                                 layers.silver_events(spark, data_dir, history=False))
 
 
 def integrated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def market_condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrated_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact rolled up per day, bidding zone and country."""
-    return integ.integrated_daily_summary(_fact(spark, data_dir))
+    return integ.integrated_daily_summary(_fact(spark, data_dir, rolling=False))
 
 
 # --- Check suites ----------------------------------------------------------------------

@@ -70,13 +70,12 @@ def null_report(df: DataFrame, table_name: str, columns: Sequence[str] | None =
     columns = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("__total")] + [
         F.count_if(C(f"`{c}`").isNull()).alias(f"__n{i}") for i, c in enumerate(columns)]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit("null_check").alias("check_name"),
-                        F.lit(c).alias("column_name"), C(f"__n{i}").alias("value"), C("__total").alias("total"),
-                        _pct(C(f"__n{i}"), C("__total")).alias("pct"),
-                        F.when(C(f"__n{i}") == 0, "PASS").otherwise("FAIL").alias("status"))
-               for i, c in enumerate(columns)]
-    return _unpivot(row, entries)
+    rows = _unpivot(df.agg(*aggs), [F.struct(F.lit(c).alias("column_name"), C(f"__n{i}").alias("value"),
+                                             C("__total").alias("total")) for i, c in enumerate(columns)])
+    # Percent and status are built once for all columns, after the unpivot.
+    return rows.select(F.lit(table_name).alias("table_name"), F.lit("null_check").alias("check_name"),
+                       "column_name", "value", "total", _pct(C("value"), C("total")).alias("pct"),
+                       F.when(C("value") == 0, "PASS").otherwise("FAIL").alias("status"))
 
 
 @dataclass(frozen=True)
@@ -104,14 +103,14 @@ def range_report(df: DataFrame, table_name: str, rule_list: Sequence[RangeRule])
         if not rule.nullable:
             bad = bad | x.isNull()
         aggs.append(F.count_if(bad).alias(f"__v{i}"))
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(rule.column).alias("column_name"),
-                        F.lit(float(rule.min_value)).alias("min_value"), F.lit(float(rule.max_value)).alias("max_value"),
-                        F.lit(rule.nullable).alias("nullable"), C(f"__v{i}").alias("value"),
-                        C("__total").alias("total"), _pct(C(f"__v{i}"), C("__total")).alias("pct"),
-                        F.when(C(f"__v{i}") == 0, "PASS").otherwise("FAIL").alias("status"))
-               for i, rule in enumerate(rule_list)]
-    return _unpivot(row, entries)
+    rows = _unpivot(df.agg(*aggs), [
+        F.struct(F.lit(rule.column).alias("column_name"), F.lit(float(rule.min_value)).alias("min_value"),
+                 F.lit(float(rule.max_value)).alias("max_value"), F.lit(rule.nullable).alias("nullable"),
+                 C(f"__v{i}").alias("value"), C("__total").alias("total"))
+        for i, rule in enumerate(rule_list)])
+    return rows.select(F.lit(table_name).alias("table_name"), "column_name", "min_value", "max_value", "nullable",
+                       "value", "total", _pct(C("value"), C("total")).alias("pct"),
+                       F.when(C("value") == 0, "PASS").otherwise("FAIL").alias("status"))
 
 
 # --- Grain, references, schema ----------------------------------------------------------
@@ -197,12 +196,10 @@ def reconciliation_row(raw_df: DataFrame, cleaned: DataFrame, table_name: str) -
 def flag_report(df: DataFrame, table_name: str, flags: dict[str, F.Column]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__total")] + [
         F.count_if(F.coalesce(cond, F.lit(False))).alias(f"__f{i}") for i, cond in enumerate(flags.values())]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(flag).alias("flag"),
-                        C(f"__f{i}").alias("flagged"), C("__total").alias("total"),
-                        _pct(C(f"__f{i}"), C("__total")).alias("pct"))
-               for i, flag in enumerate(flags)]
-    return _unpivot(row, entries)
+    rows = _unpivot(df.agg(*aggs), [F.struct(F.lit(flag).alias("flag"), C(f"__f{i}").alias("flagged"),
+                                             C("__total").alias("total")) for i, flag in enumerate(flags)])
+    return rows.select(F.lit(table_name).alias("table_name"), "flag", "flagged", "total",
+                       _pct(C("flagged"), C("total")).alias("pct"))
 
 
 # --- Profiles ------------------------------------------------------------------------------

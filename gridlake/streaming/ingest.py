@@ -21,6 +21,7 @@ Each micro-batch (a bounded list of new files) is loaded in ``foreachBatch``:
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,9 +159,30 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
         stored = spark.createDataFrame([], schema)
     if table_name:
         register_table(spark, table_name, table_path, database)
+    record_schema(spark, stored.schema, checkpoint_path)
     return stored
 
 
+def _schema_path(checkpoint_path: str) -> str:
+    return f"{checkpoint_path.rstrip('/')}_schema"
+
+
+def record_schema(spark: SparkSession, schema: StructType, checkpoint_path: str) -> None:
+    """Remember the table's current (possibly widened) schema beside the
+    checkpoint, as one JSON line, so later runs and readers can see it."""
+    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1) \
+        .write.mode("overwrite").text(_schema_path(checkpoint_path))
+
+
+def recorded_schema(spark: SparkSession, checkpoint_path: str) -> StructType | None:
+    """The schema recorded by the last ingestion run, or None before the first."""
+    try:
+        rows = spark.read.text(_schema_path(checkpoint_path)).collect()
+    except Exception:  # nothing recorded yet
+        return None
+    return StructType.fromJson(json.loads(rows[0][0])) if rows else None
+
+
 def register_table(spark: SparkSession, name: str, table_path: str, database: str | None = BRONZE) -> None:
     """(Re)point a catalog table at the bronze folder so SQL users see its
     current, possibly widened, schema. Dropping the external entry keeps the data."""

@@ -196,3 +196,15 @@ def test_electrical_formulas(spark):
                                "f double, v double, n double")
     assert [r[0] for r in st.select(el.grid_stability("f", "v", "n")).collect()] == \
         ["warning", "unknown", "warning", "critical"]
+
+
+def test_top_price_days_from_a_start_date(spark):
+    from gridlake.plans import gold_reports
+    rows = [(dt.date(2024, 1, d), "SE", float(d), float(d), float(d), 1, 0.0) for d in range(1, 15)]
+    market = spark.createDataFrame(rows, "report_day date, region string, avg_price_eur_mwh double, "
+                                   "max_price_eur_mwh double, min_price_eur_mwh double, high_price_hours long, "
+                                   "price_volatility_stddev double")
+    out = gold_reports.top_price_days(market, k=3, start_date="2024-01-01").collect()
+    assert [r.report_day.day for r in out] == [14, 13, 12]
+    early = gold_reports.top_price_days(market.where("report_day <= '2024-01-05'"), k=10).collect()
+    assert [r["rank"] for r in early] == [1, 2, 3, 4, 5]

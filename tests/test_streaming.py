@@ -96,3 +96,13 @@ def test_reference_csv_load(spark, tmp_path):
                                        schemas={"regions": raw.GRID_REGIONS}).collect()
     assert [(r.table_name, r.row_count, r.column_count) for r in report] == [("ref_regions", 2, 5)]
     assert spark.table("reference_test.ref_regions").where("population = 200").count() == 1
+
+
+def test_schema_is_recorded_beside_the_checkpoint(spark, landing):
+    land, table, ck = landing
+    _write(land, "p1.csv", HEADER + ",grid_operator\n"
+           "2024-01-03 00:00:00,NO1,20.0,day_ahead,1.0,feedC,2024-01-03 01:00:00,GridCo\n")
+    _ingest(spark, land, table, ck)
+    recorded = ingest.recorded_schema(spark, ck)
+    assert recorded is not None and "grid_operator" in recorded.fieldNames()
+    assert recorded.fieldNames()[:8] == [f.name for f in raw.MARKET_PRICES.fields]
