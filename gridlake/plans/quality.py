@@ -8,6 +8,7 @@ filtered or unioned.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -174,7 +175,9 @@ def schema_contract(spark: SparkSession, frames: dict[str, DataFrame],
 
 def freshness_report(frames: dict[str, DataFrame], as_of: str = rules.DEFAULT_AS_OF,
                      limit_hours: float = rules.FRESHNESS_LIMIT_HOURS, ts_col: str = "timestamp") -> DataFrame:
-    as_of_ts = F.to_timestamp(F.lit(as_of))
+    # The reference time is read as UTC, whatever the session time zone is.
+    as_of_utc = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    as_of_ts = F.timestamp_micros(F.lit(int(as_of_utc.timestamp()) * 1_000_000))
     parts = []
     for name, df in frames.items():
         row = df.agg(F.max(ts_col).alias("latest_ts"))
