@@ -46,3 +46,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     ranked = tagged.join(F.broadcast(offsets), part == F.col("__pid"), "inner")
     return (ranked.withColumn(rank_col, (F.col("__offset") + local + 1).cast("int"))
             .drop("__mid", "__pid", "__offset"))
+
+
+def label_rank(column: str | Column, labels: Sequence[str]) -> Column:
+    """1-based position of the column's value in ``labels``; NULL when absent."""
+    c = F.col(column) if isinstance(column, str) else column
+    pos = F.array_position(F.array(*[F.lit(x) for x in labels]), c).cast("int")
+    return F.when(pos > 0, pos)
+
+
+def ordinal_order(df: DataFrame, column: str, labels: Sequence[str], then: Sequence[str] = (),
+                  rank_col: str = "ordinal", position_col: str = "position") -> DataFrame:
+    """Order rows by a business label sequence (labels outside it last), then by
+    ``then`` ascending; emit the label's ordinal and each row's position."""
+    ranked = df.withColumn(rank_col, label_rank(column, labels))
+    order = [F.col(rank_col).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in then]]
+    return global_rank(ranked, order, rank_col=position_col)

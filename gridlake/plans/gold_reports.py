@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import rules
 from gridlake.functions.columns import first_match, round_half_up, safe_div
-from gridlake.functions.ranking import global_rank, top_k
+from gridlake.functions.ranking import global_rank, label_rank, ordinal_order, top_k
 from gridlake.plans import gold
 
 C = F.col
@@ -65,15 +65,13 @@ def alert_days(condition: DataFrame) -> DataFrame:
 
 
 def condition_rank(c: str = "operational_condition"):
-    pos = F.array_position(F.array(*[F.lit(x) for x in rules.CONDITION_ORDER]), C(c)).cast("int")
-    return F.when(pos > 0, pos)
+    return label_rank(c, rules.CONDITION_ORDER)
 
 
 def ordinal_sort(condition: DataFrame) -> DataFrame:
     """Country-days in business order of their condition (EXCELLENT first)."""
-    ranked = condition.withColumn("condition_rank", condition_rank())
-    out = global_rank(ranked, [C("condition_rank").asc_nulls_last(), C("report_day").asc_nulls_first(),
-                               C("region").asc_nulls_first()], rank_col="position")
+    out = ordinal_order(condition, "operational_condition", rules.CONDITION_ORDER, ["report_day", "region"],
+                        rank_col="condition_rank")
     return out.select("position", "report_day", "region", "operational_condition", "condition_rank",
                       "health_score")
 

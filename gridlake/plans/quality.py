@@ -64,6 +64,21 @@ def table_status(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return _stack(parts)
 
 
+def catalog_table_status(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Existence, rows and columns of catalog tables or views, looked up by name."""
+    parts = []
+    for name in names:
+        if not spark.catalog.tableExists(name):
+            parts.append(spark.createDataFrame([(name, None, None, "MISSING")], STATUS_SCHEMA))
+            continue
+        df = spark.table(name)
+        n = F.count(F.lit(1))
+        parts.append(df.agg(F.lit(name).alias("table_name"), n.alias("row_count"),
+                            F.lit(len(df.columns)).cast("int").alias("column_count"),
+                            F.when(n == 0, "EMPTY").otherwise("OK").alias("status")))
+    return _stack(parts)
+
+
 # --- NULLs and ranges ------------------------------------------------------------------
 
 def null_report(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:

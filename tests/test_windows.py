@@ -89,3 +89,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = feeds.price_rolling_stats(prices)
     b = feeds.price_rolling_stats(prices.repartition(13, "price_eur_mwh"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ordinal_order_by_labels(spark):
+    df = spark.createDataFrame([("aging", 1), ("new", 2), ("weird", 3), (None, 4), ("old", 5), ("new", 0)],
+                               "category string, id int")
+    from gridlake.functions.ranking import ordinal_order
+    out = ordinal_order(df, "category", ["new", "modern", "mature", "aging", "old"], ["id"]).collect()
+    got = [(r.category, r.ordinal, r.position) for r in sorted(out, key=lambda r: r.position)]
+    assert got == [("new", 1, 1), ("new", 1, 2), ("aging", 4, 3), ("old", 5, 4), ("weird", None, 5), (None, None, 6)]
+
+
+def test_catalog_table_status(spark):
+    from gridlake.plans import quality
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("status_probe")
+    rows = {r.table_name: r for r in quality.catalog_table_status(spark, ["status_probe", "no_such_table"]).collect()}
+    assert (rows["status_probe"].row_count, rows["status_probe"].status) == (1, "OK")
+    assert rows["no_such_table"].status == "MISSING" and rows["no_such_table"].row_count is None
