@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.lineage import materialize
+
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -32,9 +34,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     the session has a checkpoint folder they are checkpointed first: the input
     is then computed once, and a lost executor re-reads the stored rows instead
     of re-running the sort."""
-    tagged = df.sort(*order).withColumn("__mid", F.monotonically_increasing_id())
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(df.sort(*order).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), _PART_BITS)
     local = F.col("__mid") - F.shiftleft(part, _PART_BITS)
     counts = tagged.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))

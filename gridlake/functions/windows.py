@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.columns import utc_date
+from gridlake.functions.lineage import materialize
 
 GRANK = "__grank"
 CHUNK = "__chunk"
@@ -41,7 +42,8 @@ def chunk_by_rank(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequ
     """
     part = list(partition_cols)
     day = "__day"
-    with_day = df.withColumn(day, utc_date(ts_col))
+    # Read twice below (day counts and rows): computed once when a checkpoint folder is set.
+    with_day = materialize(df.withColumn(day, utc_date(ts_col)))
     counts = with_day.groupBy(*part, day).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",
