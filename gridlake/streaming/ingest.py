@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +108,19 @@ def _columns_of(spark: SparkSession, path: str, fmt: str) -> tuple[str, ...]:
     return tuple(spark.read.parquet(path).columns)
 
 
+HEADER_READERS = 16
+
+
 def load_files(spark: SparkSession, paths: Sequence[str], schema: StructType, fmt: str) -> DataFrame | None:
-    """Read a bounded list of new files, binding columns by name."""
+    """Read a bounded list of new files, binding columns by name.
+
+    Each file's header (or Parquet schema) is a tiny read; they are issued
+    concurrently so a batch of many small files does not wait on them in turn."""
+    with ThreadPoolExecutor(max_workers=min(HEADER_READERS, max(1, len(paths)))) as pool:
+        headers = list(pool.map(lambda p: _columns_of(spark, p, fmt), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(_columns_of(spark, p, fmt), []).append(p)
+    for p, columns in zip(paths, headers):
+        groups.setdefault(columns, []).append(p)
     out = None
     for columns, group in groups.items():
         part = align_to_schema(_read_group(spark, group, fmt, columns), schema)
