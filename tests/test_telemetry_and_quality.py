@@ -48,7 +48,6 @@ def test_missing_table_is_reported(spark, tmp_path):
 
 def test_sql_functions_match_column_formulas(spark, dataset):
     folder, _ = dataset
-    from pyspark.sql import functions as F
     from gridlake.functions import electrical as el
     readings = telemetry.unique_readings(telemetry.raw.load(spark, folder, "telemetry"))
     via_sql = telemetry.telemetry_enrich_sql(spark, readings)
