@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import rules
 from gridlake.functions.columns import first_match, round_half_up, safe_div
+from gridlake.functions.lineage import materialize
 from gridlake.functions.ranking import global_rank, label_rank, ordinal_order, top_k
 from gridlake.plans import gold
 
@@ -250,9 +251,10 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 # --- Jobs: raw tables folder -> report -----------------------------------------
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    m = gold.compute_market_daily(spark, data_dir)
-    w = gold.compute_weather_daily(spark, data_dir)
-    i = gold.compute_incident_daily(spark, data_dir)
+    # Each daily table is read by its own report and by the blended condition.
+    m = materialize(gold.compute_market_daily(spark, data_dir))
+    w = materialize(gold.compute_weather_daily(spark, data_dir))
+    i = materialize(gold.compute_incident_daily(spark, data_dir))
     return {"gold_market_daily": m, "gold_weather_daily": w, "gold_incident_daily": i,
             "gold_regional_condition": gold.regional_condition(m, w, i)}
 
