@@ -58,14 +58,22 @@ def silver_assets(spark: SparkSession, data_dir: str, as_of_year: int = rules.DE
 
 
 def operations(spark: SparkSession, data_dir: str, as_of_year: int = rules.DEFAULT_AS_OF_YEAR,
-               processed_at: Column | None = None, history: bool = False) -> DataFrame:
+               processed_at: Column | None = None, full: bool = False) -> DataFrame:
     """The operations table: every cleaned incident with a known substation.
 
-    Reports read only incident, asset and impact columns, so by default the
-    incidents' 24-hour substation history is left out; ``history=True`` gives
-    the full stored table's columns."""
-    return ops_ops.silver_operations(silver_events(spark, data_dir, processed_at, history),
-                                     silver_assets(spark, data_dir, as_of_year, processed_at))
+    Reports read the incident's own fields and quality score, the asset's
+    classes and region details, and the operations metrics. By default only
+    those are built (same rows and values, fewer derived columns);
+    ``full=True`` gives every column of the stored silver operations table."""
+    if full:
+        return ops_ops.silver_operations(silver_events(spark, data_dir, processed_at),
+                                         silver_assets(spark, data_dir, as_of_year, processed_at))
+    events = event_ops.add_quality_score(cleaned_events(spark, data_dir))
+    assets = (asset_ops.clean_substations(raw.load(spark, data_dir, "substations"))
+              .transform(asset_ops.add_country)
+              .transform(lambda d: asset_ops.add_classes(d, as_of_year))
+              .transform(lambda d: asset_ops.add_region_details(d, raw.load(spark, data_dir, "grid_regions"))))
+    return ops_ops.silver_operations(events, assets)
 
 
 def insight_country(region_name: str | Column) -> Column:

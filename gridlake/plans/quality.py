@@ -42,6 +42,21 @@ def _unpivot(row: DataFrame, entries: list[F.Column]) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def _q(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(text: str) -> str:
+    """A string literal for Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Percent of a count in its total, half-up to 2 decimals, 0 for an empty table.
+PCT_SQL = ("CASE WHEN total = 0 THEN 0.0 ELSE CAST(ROUND(CAST(try_divide(CAST({v} AS DOUBLE), CAST(total AS DOUBLE)) "
+           "* 100 AS DECIMAL(28,8)), 2) AS DOUBLE) END")
+
+
 # --- Table status ------------------------------------------------------------------
 
 STATUS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType()),
@@ -82,16 +97,18 @@ def catalog_table_status(spark: SparkSession, names: Sequence[str]) -> DataFrame
 # --- NULLs and ranges ------------------------------------------------------------------
 
 def null_report(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """NULL count per column (NaN and blank text are values, not NULLs)."""
+    """NULL count per column (NaN and blank text are values, not NULLs).
+
+    Written as SQL expressions: one aggregate over the table, then ``stack``
+    to turn its single row into one row per column."""
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__total")] + [
-        F.count_if(C(f"`{c}`").isNull()).alias(f"__n{i}") for i, c in enumerate(columns)]
-    rows = _unpivot(df.agg(*aggs), [F.struct(F.lit(c).alias("column_name"), C(f"__n{i}").alias("value"),
-                                             C("__total").alias("total")) for i, c in enumerate(columns)])
-    # Percent and status are built once for all columns, after the unpivot.
-    return rows.select(F.lit(table_name).alias("table_name"), F.lit("null_check").alias("check_name"),
-                       "column_name", "value", "total", _pct(C("value"), C("total")).alias("pct"),
-                       F.when(C("value") == 0, "PASS").otherwise("FAIL").alias("status"))
+    counts = df.selectExpr("count(1) AS total",
+                           *[f"count_if({_q(c)} IS NULL) AS __n{i}" for i, c in enumerate(columns)])
+    pairs = ", ".join(f"{_s(c)}, __n{i}" for i, c in enumerate(columns))
+    rows = counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)", "total")
+    return rows.selectExpr(f"{_s(table_name)} AS table_name", "'null_check' AS check_name", "column_name",
+                           "value", "total", f"{PCT_SQL.format(v='value')} AS pct",
+                           "CASE WHEN value = 0 THEN 'PASS' ELSE 'FAIL' END AS status")
 
 
 @dataclass(frozen=True)
@@ -110,23 +127,32 @@ RAW_RANGE_RULES = {
 }
 
 
+def _num(x: float) -> str:
+    """A double literal for Spark SQL (infinite bounds included)."""
+    x = float(x)
+    if x == float("inf"):
+        return "double('inf')"
+    if x == float("-inf"):
+        return "double('-inf')"
+    return f"CAST({x!r} AS DOUBLE)"
+
+
 def range_report(df: DataFrame, table_name: str, rule_list: Sequence[RangeRule]) -> DataFrame:
     """Values outside [min, max] per rule; NaN always counts, NULL unless allowed."""
-    aggs = [F.count(F.lit(1)).alias("__total")]
+    aggs = ["count(1) AS total"]
     for i, rule in enumerate(rule_list):
-        x = C(rule.column).cast("double")
-        bad = (x < rule.min_value) | (x > rule.max_value) | F.isnan(x)
+        x = f"CAST({_q(rule.column)} AS DOUBLE)"
+        bad = f"{x} < {_num(rule.min_value)} OR {x} > {_num(rule.max_value)} OR isnan({x})"
         if not rule.nullable:
-            bad = bad | x.isNull()
-        aggs.append(F.count_if(bad).alias(f"__v{i}"))
-    rows = _unpivot(df.agg(*aggs), [
-        F.struct(F.lit(rule.column).alias("column_name"), F.lit(float(rule.min_value)).alias("min_value"),
-                 F.lit(float(rule.max_value)).alias("max_value"), F.lit(rule.nullable).alias("nullable"),
-                 C(f"__v{i}").alias("value"), C("__total").alias("total"))
-        for i, rule in enumerate(rule_list)])
-    return rows.select(F.lit(table_name).alias("table_name"), "column_name", "min_value", "max_value", "nullable",
-                       "value", "total", _pct(C("value"), C("total")).alias("pct"),
-                       F.when(C("value") == 0, "PASS").otherwise("FAIL").alias("status"))
+            bad += f" OR {x} IS NULL"
+        aggs.append(f"count_if({bad}) AS __v{i}")
+    parts = ", ".join(f"{_s(r.column)}, {_num(r.min_value)}, {_num(r.max_value)}, {str(r.nullable).lower()}, __v{i}"
+                      for i, r in enumerate(rule_list))
+    rows = df.selectExpr(*aggs).selectExpr(
+        f"stack({len(rule_list)}, {parts}) AS (column_name, min_value, max_value, nullable, value)", "total")
+    return rows.selectExpr(f"{_s(table_name)} AS table_name", "column_name", "min_value", "max_value", "nullable",
+                           "value", "total", f"{PCT_SQL.format(v='value')} AS pct",
+                           "CASE WHEN value = 0 THEN 'PASS' ELSE 'FAIL' END AS status")
 
 
 # --- Grain, references, schema ----------------------------------------------------------
@@ -226,15 +252,12 @@ def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample stddev, min, max and sum per column, in one aggregate."""
     aggs = []
     for i, c in enumerate(columns):
-        x = C(c).cast("double")
-        aggs += [F.count(x).alias(f"__c{i}"), F.avg(x).alias(f"__m{i}"), F.stddev_samp(x).alias(f"__s{i}"),
-                 F.min(x).alias(f"__lo{i}"), F.max(x).alias(f"__hi{i}"), F.sum(x).alias(f"__t{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), C(f"__c{i}").alias("count"), C(f"__m{i}").alias("mean"),
-                        C(f"__s{i}").alias("stddev"), C(f"__lo{i}").alias("min"), C(f"__hi{i}").alias("max"),
-                        C(f"__t{i}").alias("sum"))
-               for i, c in enumerate(columns)]
-    return _unpivot(row, entries)
+        x = f"CAST({_q(c)} AS DOUBLE)"
+        aggs += [f"count({x}) AS __c{i}", f"avg({x}) AS __m{i}", f"stddev_samp({x}) AS __s{i}",
+                 f"min({x}) AS __lo{i}", f"max({x}) AS __hi{i}", f"sum({x}) AS __t{i}"]
+    parts = ", ".join(f"{_s(c)}, __c{i}, __m{i}, __s{i}, __lo{i}, __hi{i}, __t{i}" for i, c in enumerate(columns))
+    return df.selectExpr(*aggs).selectExpr(
+        f"stack({len(columns)}, {parts}) AS (column_name, count, mean, stddev, min, max, sum)")
 
 
 def profile_frequencies(df: DataFrame, first: str = "event_type", second: str = "severity") -> DataFrame:

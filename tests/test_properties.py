@@ -47,3 +47,10 @@ def test_condition_covers_every_day_of_each_input(spark):
     cond = gold.compute_regional_condition(spark, folder).select("report_day", "region")
     market = gold.compute_market_daily(spark, folder).select("report_day", "region")
     assert market.exceptAll(cond).count() == 0
+
+
+def test_report_operations_equal_the_full_table_on_shared_columns(spark):
+    folder = _folder()
+    lean = layers.operations(spark, folder)
+    full = layers.operations(spark, folder, full=True).select(*lean.columns)
+    assert lean.exceptAll(full).count() == 0 and full.exceptAll(lean).count() == 0
