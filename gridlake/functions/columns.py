@@ -110,20 +110,19 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version_col: str = "last_upd
         rest_with_version = rest + [version_col]
     else:
         rest_with_version = rest
-    packed = F.struct(*order_fields, *[F.col(c) for c in rest_with_version])
+    packed = F.struct(*order_fields, *[F.col(f"`{c}`") for c in rest_with_version])
     winners = df.groupBy(*keys).agg(F.min(packed).alias("__row"))
-    return winners.select(*keys, *[F.col("__row")[c].alias(c) for c in rest_with_version]) \
-        .select(*df.columns)
+    # Unpack the winning row in one projection (the struct carries the column names).
+    return winners.select(*keys, "__row.*").drop("__newest").select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the smallest by ``order`` (NULLs first), then by the
     remaining columns. Same aggregate shape as :func:`keep_latest`."""
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
+    packed = F.struct(*[F.col(f"`{c}`") for c in list(order) + rest])
     winners = df.groupBy(*keys).agg(F.min(packed).alias("__row"))
-    return winners.select(*keys, *[F.col("__row")[c].alias(c) for c in list(order) + rest]) \
-        .select(*df.columns)
+    return winners.select(*keys, "__row.*").select(*df.columns)
 
 
 def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:

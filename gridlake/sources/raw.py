@@ -10,7 +10,6 @@ the projection reaches the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -78,17 +77,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Project ``df`` onto ``schema`` by column name: cast what exists, NULL what is absent."""
-    present = set(df.columns)
-    cols = []
+    present = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
     for field in schema.fields:
-        if field.name in present:
-            src = F.col(f"`{field.name}`")
-            if df.schema[field.name].dataType != field.dataType:
-                src = src.try_cast(field.dataType)
-            cols.append(src.alias(field.name))
+        name = "`" + field.name.replace("`", "``") + "`"
+        kind = field.dataType.simpleString()
+        if field.name not in present:
+            exprs.append(f"CAST(NULL AS {kind}) AS {name}")
+        elif present[field.name] != field.dataType:
+            exprs.append(f"try_cast({name} AS {kind}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
