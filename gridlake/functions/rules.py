@@ -1,7 +1,7 @@
 """Business rules as data: synonym lists, city maps, band cut points and weights.
 
-Every value here is part of the result contract of the jobs that use it; the
-jobs turn them into column expressions through ``gridlake.functions.columns``.
+Every value here decides what the jobs that use it return; the jobs turn them
+into column expressions through ``gridlake.functions.columns``.
 """
 
 from __future__ import annotations
