@@ -137,23 +137,39 @@ def read_bronze(spark: SparkSession, table_path: str, schema: StructType) -> Dat
     return stored.select(*declared, *extras)
 
 
+def infer_schema(spark: SparkSession, paths: Sequence[str], fmt: str) -> StructType:
+    """Column types inferred from a set of files, with a rescue column added."""
+    reader = spark.read.option("header", True).option("inferSchema", True)
+    found = reader.csv(list(paths)).schema if fmt == "csv" else spark.read.parquet(*paths).schema
+    fields = [f for f in found.fields if f.name != RESCUED] + [StructField(RESCUED, StringType(), True)]
+    return StructType(fields)
+
+
 def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
-                schema: StructType, fmt: str = "csv", file_glob: str | None = None,
+                schema: StructType | None = None, fmt: str = "csv", file_glob: str | None = None,
                 table_name: str | None = None, database: str | None = BRONZE,
                 max_files_per_batch: int = 1000) -> DataFrame:
     """Append every not-yet-ingested file of ``landing_dir`` to the bronze table
     at ``table_path``, then stop; return the stored table.
 
+    With no declared ``schema``, column types are inferred once from the first
+    files and recorded beside the checkpoint; later runs bind to the recorded
+    schema, so values that no longer fit are rescued rather than retyped.
+
     ``checkpoint_path`` must be on storage that survives the job (the shared
     checkpoint folder on a cluster); it is what makes a rerun add only unseen
     files and a replayed batch overwrite rather than duplicate."""
     glob = file_glob or ("*.csv" if fmt == "csv" else "*.parquet")
+    known = {"schema": schema or recorded_schema(spark, checkpoint_path)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.collect()]  # file names only, at most max_files_per_batch
         if not paths:
             return
-        rows = load_files(spark, paths, schema, fmt)
+        if known["schema"] is None:
+            known["schema"] = infer_schema(spark, paths, fmt)
+            record_schema(spark, known["schema"], checkpoint_path)
+        rows = load_files(spark, paths, known["schema"], fmt)
         rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     discovery = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -162,10 +178,11 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
     query = (discovery.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
+    declared = known["schema"] or StructType([StructField(RESCUED, StringType(), True)])
     try:
-        stored = read_bronze(spark, table_path, schema)
+        stored = read_bronze(spark, table_path, declared)
     except Exception:  # nothing has ever landed: an empty table of the declared shape
-        stored = spark.createDataFrame([], schema)
+        stored = spark.createDataFrame([], declared)
     if table_name:
         register_table(spark, table_name, table_path, database)
     record_schema(spark, stored.schema, checkpoint_path)

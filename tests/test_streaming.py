@@ -106,3 +106,16 @@ def test_schema_is_recorded_beside_the_checkpoint(spark, landing):
     recorded = ingest.recorded_schema(spark, ck)
     assert recorded is not None and "grid_operator" in recorded.fieldNames()
     assert recorded.fieldNames()[:8] == [f.name for f in raw.MARKET_PRICES.fields]
+
+
+def test_undeclared_feed_infers_and_remembers_its_schema(spark, landing):
+    land, table, ck = landing
+    _write(land, "p1.csv", HEADER + "\n2024-01-01 00:00:00,SE3,41.5,day_ahead,10.0,feedA,2024-01-01 01:00:00\n")
+    first = ingest.ingest_feed(spark, land, table, ck, None, fmt="csv")
+    assert dict(first.dtypes)["price_eur_mwh"] == "double"
+    # A later file with text in the price column keeps the remembered type and rescues the text.
+    _write(land, "p2.csv", HEADER + "\n2024-01-02 00:00:00,FI,n/a,intraday,5.0,feedB,2024-01-02 01:00:00\n")
+    rows = ingest.ingest_feed(spark, land, table, ck, None, fmt="csv")
+    assert dict(rows.dtypes)["price_eur_mwh"] == "double"
+    fi = [r for r in rows.collect() if r.market_zone == "FI"][0]
+    assert fi.price_eur_mwh is None and fi._rescued_data == '{"price_eur_mwh":"n/a"}'
