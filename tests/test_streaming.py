@@ -119,3 +119,12 @@ def test_undeclared_feed_infers_and_remembers_its_schema(spark, landing):
     assert dict(rows.dtypes)["price_eur_mwh"] == "double"
     fi = [r for r in rows.collect() if r.market_zone == "FI"][0]
     assert fi.price_eur_mwh is None and fi._rescued_data == '{"price_eur_mwh":"n/a"}'
+
+
+def test_empty_and_header_only_files_add_no_rows(spark, landing):
+    land, table, ck = landing
+    _write(land, "empty.csv", "")
+    _write(land, "header_only.csv", HEADER + "\n")
+    _write(land, "p1.csv", HEADER + "\n2024-01-01 00:00:00,SE3,41.5,day_ahead,10.0,feedA,2024-01-01 01:00:00\n")
+    rows = _ingest(spark, land, table, ck)
+    assert rows.count() == 1 and rows.columns[:8] == [f.name for f in raw.MARKET_PRICES.fields]
