@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.columns import round_half_up, safe_div, utc_date
+from gridlake.functions.lineage import materialize
 from gridlake.functions.ranking import top_k
 from gridlake.plans import layers
 from gridlake.sources import raw
@@ -183,7 +184,8 @@ def incident_lost_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def economic_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row economic impact summary of incidents."""
-    prices = layers.cleaned_prices(spark, data_dir)
+    # Read twice: for the incidents' day prices and for the overall mean price.
+    prices = materialize(layers.cleaned_prices(spark, data_dir))
     return economic_impact(incident_lost_revenue(layers.operations(spark, data_dir), prices), prices)
 
 
