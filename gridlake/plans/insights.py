@@ -99,9 +99,11 @@ def incident_lost_revenue(ops: DataFrame, prices: DataFrame) -> DataFrame:
 
 def economic_impact(lost: DataFrame, prices: DataFrame) -> DataFrame:
     """One row: total and per-incident loss, price premium on incident days, flags."""
-    avg_all = prices.select(F.avg("price_eur_mwh")).scalar()
     agg = lost.agg(F.coalesce(F.sum("lost_revenue_eur"), F.lit(0.0)).alias("total_lost_revenue_eur"),
                    F.count(F.lit(1)).alias("__n"), F.avg("avg_price").alias("avg_price_incident"))
+    # The overall mean price is attached once, so the plan holds a single subquery for it.
+    agg = agg.withColumn("__avg_all", prices.select(F.avg("price_eur_mwh")).scalar())
+    avg_all = C("__avg_all")
     total = C("total_lost_revenue_eur")
     inc = C("avg_price_incident")
     return agg.select(

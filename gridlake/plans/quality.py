@@ -230,8 +230,9 @@ def freshness_report(frames: dict[str, DataFrame], as_of: str = rules.DEFAULT_AS
 
 
 def reconciliation_row(raw_df: DataFrame, cleaned: DataFrame, table_name: str) -> DataFrame:
-    rows_in = raw_df.select(F.count(F.lit(1))).scalar()
-    out = cleaned.agg(F.count(F.lit(1)).alias("rows_out"))
+    out = cleaned.agg(F.count(F.lit(1)).alias("rows_out")).withColumn(
+        "__rows_in", raw_df.select(F.count(F.lit(1))).scalar())  # one subquery, read three times below
+    rows_in = C("__rows_in")
     dropped = rows_in - C("rows_out")
     return out.select(F.lit(table_name).alias("table_name"), rows_in.alias("rows_in"), "rows_out",
                       dropped.alias("rows_dropped"), _pct(dropped, rows_in).alias("pct_dropped"))
