@@ -128,3 +128,20 @@ def test_empty_and_header_only_files_add_no_rows(spark, landing):
     _write(land, "p1.csv", HEADER + "\n2024-01-01 00:00:00,SE3,41.5,day_ahead,10.0,feedA,2024-01-01 01:00:00\n")
     rows = _ingest(spark, land, table, ck)
     assert rows.count() == 1 and rows.columns[:8] == [f.name for f in raw.MARKET_PRICES.fields]
+
+
+@pytest.mark.parametrize("job,reference", [
+    (ingest.bronze_prices_stream, "BRONZE_PRICES_SQL"), (ingest.bronze_weather_stream, "BRONZE_WEATHER_SQL"),
+    (ingest.bronze_events_stream, "BRONZE_EVENTS_SQL")])
+def test_bronze_streams_against_reference(spark, dataset, job, reference):
+    from gridlake.streaming import ingest_sql
+    from tests.compare import assert_same
+    folder, con = dataset
+    assert_same(job(spark, folder), con, getattr(ingest_sql, reference))
+
+
+def test_reference_load_against_reference(spark, dataset):
+    from gridlake.sources import tables, tables_sql
+    from tests.compare import assert_same
+    folder, con = dataset
+    assert_same(tables.reference_tables_load(spark, folder), con, tables_sql.REFERENCE_TABLES_LOAD_SQL)
