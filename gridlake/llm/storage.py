@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest side, in rows of a few numbers each, that a join may broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors can reach.
 
-    The rows then survive lost executors, and a plan that reads them twice
-    computes them once. The folder is the one the session names
-    (``spark.checkpoint.dir``); where it names none, a folder in the warehouse
-    is set, so that all executors can reach it."""
-    spark = df.sparkSession
+    The session names it in ``spark.checkpoint.dir``; where it names none, a folder
+    in the warehouse is set."""
     if not spark.sparkContext.getCheckpointDir():
         warehouse = str(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return str(spark.sparkContext.getCheckpointDir())
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there.
+
+    The rows then survive lost executors, and a plan that reads them twice
+    computes them once."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
