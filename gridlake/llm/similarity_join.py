@@ -24,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.components import connected_components
@@ -84,36 +84,57 @@ def _set_id(ngrams: np.ndarray) -> int:
     return int(mix(np.array([ngrams.sum(dtype=np.uint64) ^ np.uint64(len(ngrams))])).view(np.int64)[0])
 
 
-def ngram_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set) and segment keys of every row."""
+def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, n_shingles and set_id (null for an empty set) of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = TermHashes()
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids = [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 ngrams = text_ngrams(text, width, terms)
                 sizes.append(len(ngrams))
                 ids.append(_set_id(ngrams) if len(ngrams) else None)
-                keys.append(segment_keys(ngrams, percent) if len(ngrams) else np.empty(0, np.uint64))
-            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                                             ["doc_id", "n_shingles", "set_id"])
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return columns.mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+
+
+def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Link every set with the smallest set that has an equal segment.
+
+    Sets of one batch that share a segment are linked at once, and only the smallest of them
+    goes on to meet those of other batches. So a segment that very many sets share is sent
+    once per batch."""
 
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = TermHashes()
+        for batch in batches:
+            keys: dict[int, np.ndarray] = {}
+            for text in batch.column(0).cast(pa.binary()).to_pylist():
+                ngrams = text_ngrams(text, width, terms)
+                if len(ngrams) and (set_id := _set_id(ngrams)) not in keys:
+                    keys[set_id] = segment_keys(ngrams, percent)
+            if not keys:
+                continue
+            ids = np.array(sorted(keys), np.int64)
+            owner = np.repeat(ids, [len(keys[i]) for i in ids])
+            key, at, group = np.unique(np.concatenate([keys[i] for i in ids]), return_index=True, return_inverse=True)
+            first = owner[at]
+            later = owner != first[group]
+            linked = np.unique(np.stack([owner[later], first[group[later]]]), axis=1)
+            # Finished links travel under a key of their own.
+            apart = mix(linked[0].view(np.uint64) + np.uint64(1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([key, apart]).view(np.int64)), pa.array(np.concatenate([first, linked[0]])),
+                 pa.array(np.concatenate([first, linked[1]]),
+                          mask=np.arange(len(key) + len(apart)) < len(key))], ["key", "a", "b"])
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Link every set with the smallest set that has an equal segment."""
-    keys = sets.where("set_id IS NOT NULL").select("set_id", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-                    .where("first < last").select("key", "first"))
-    return (keys.join(small_side(shared), "key").where("set_id != first")
-            .select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct())
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(segments, "key long, a long, b long")
+    smallest = F.min("a").over(Window.partitionBy("key"))
+    return rows.select("a", F.coalesce("b", smallest).alias("b")).where("a != b").distinct()
 
 
 def pair_overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -196,8 +217,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     reachable by links. Null, empty and blank texts have an empty set and are linked with
     nothing. Repeated rows stay, in one group. A row without doc_id belongs to the group of
     its equal texts, but links no other texts. Links are exact up to equal 64-bit hashes."""
-    sets = stored(ngram_sets(docs, width, percent))
-    families = stored(connected_components(candidate_links(sets)))
+    sets = stored(ngram_sets(docs, width))
+    families = stored(connected_components(candidate_links(docs, width, percent)))
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
     groups = connected_components(similar_links(docs, sets, families, width, percent))
     placed = (sets.join(groups, F.col("set_id") == F.col("node"), "left")
