@@ -30,10 +30,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     partitions. Those counts form a table with one row per partition, so the
     only data brought together is that small table.
 
-    The numbered rows are read twice (for the counts and for the rows), so when
-    the session has a checkpoint folder they are checkpointed first: the input
-    is then computed once, and a lost executor re-reads the stored rows instead
-    of re-running the sort."""
+    The numbered rows are read twice, for the counts and for the rows. They are
+    stored first, since both reads must see the same partitions."""
     tagged = materialize(df.sort(*order).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), _PART_BITS)
     local = F.col("__mid") - F.shiftleft(part, _PART_BITS)

@@ -112,16 +112,25 @@ def add_substation_history(df: DataFrame, bucket_seconds: int = 7 * 86_400) -> D
     duration and total customers (current incident included), and a busy flag.
 
     Rows are bucketed by time with a one-day halo, so a busy substation is
-    spread over one task per week instead of one task for all its history."""
+    spread over one task per week instead of one task for all its history. Each
+    value is the running total up to now less the running total up to a day
+    ago, which takes one pass however many incidents a day has."""
     secs = "__secs"
     staged = chunk_by_time(df.withColumn(secs, epoch_seconds("timestamp")), secs,
                            HISTORY_SECONDS, bucket_seconds)
-    w = (Window.partitionBy("substation_id", CHUNK).orderBy(secs)
-         .rangeBetween(-HISTORY_SECONDS, 0))
+    ordered = Window.partitionBy("substation_id", CHUNK).orderBy(secs)
+    now = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -HISTORY_SECONDS - 1)
+
+    def within_day(total: Column) -> Column:
+        return F.coalesce(total.over(now), F.lit(0)) - F.coalesce(total.over(before), F.lit(0))
+
+    durations = within_day(F.count("duration_minutes"))
     out = staged.withColumns({
-        "events_last_24h": F.count(F.lit(1)).over(w) - 1,
-        "avg_duration_24h": F.avg("duration_minutes").over(w),
-        "total_affected_24h": F.sum("affected_customers").over(w),
+        "events_last_24h": within_day(F.count(F.lit(1))) - 1,
+        "avg_duration_24h": F.when(durations > 0, within_day(F.sum("duration_minutes")) / durations),
+        "total_affected_24h": F.when(within_day(F.count("affected_customers")) > 0,
+                                     within_day(F.sum("affected_customers"))),
     }).where(~F.col(HALO)).drop(HALO, CHUNK, secs)
     return out.withColumn("is_high_incident_substation",
                           (F.col("events_last_24h") >= BUSY_SUBSTATION_EVENTS).cast("int"))

@@ -128,7 +128,8 @@ def asset_decades(substations: DataFrame) -> DataFrame:
 
 def latest_rows(raw_prices: DataFrame, k: int = 10) -> DataFrame:
     """The newest ``k`` quotes exactly as delivered."""
-    rest = [c for c in raw_prices.columns if c != "timestamp"]
+    rest = ["market_zone", "market_type", "price_eur_mwh", "volume_mwh", "source_system", "last_updated_ts",
+            "_rescued_data"]
     order = [C("timestamp").desc_nulls_last(), *[C(c).asc_nulls_first() for c in rest]]
     return raw_prices.orderBy(*order).limit(k)
 

@@ -87,6 +87,6 @@ FROM substations GROUP BY 1"""
 
 LATEST_ROWS_SQL = """
 SELECT * FROM market_prices
-ORDER BY "timestamp" DESC NULLS LAST, market_zone ASC NULLS FIRST, price_eur_mwh ASC NULLS FIRST, market_type ASC NULLS FIRST,
+ORDER BY "timestamp" DESC NULLS LAST, market_zone ASC NULLS FIRST, market_type ASC NULLS FIRST, price_eur_mwh ASC NULLS FIRST,
   volume_mwh ASC NULLS FIRST, source_system ASC NULLS FIRST, last_updated_ts ASC NULLS FIRST, _rescued_data ASC NULLS FIRST
 LIMIT 10"""

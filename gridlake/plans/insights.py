@@ -91,7 +91,7 @@ def incident_lost_revenue(ops: DataFrame, prices: DataFrame) -> DataFrame:
                            "duration_minutes", utc_date("timestamp").alias("__date"))
     daily = daily_country_price(prices)
     joined = incidents.join(daily, (C("__date") == C("price_date")) & (C("country") == C("price_region")), "left")
-    energy = C("affected_customers") * C("duration_minutes") / 60000.0
+    energy = C("affected_customers").cast("double") * C("duration_minutes") / 60000.0
     return joined.select("event_id", "timestamp", "region_name", "country", "affected_customers",
                          "duration_minutes", "avg_price", energy.alias("energy_not_delivered_mwh"),
                          (energy * C("avg_price")).alias("lost_revenue_eur"))

@@ -48,8 +48,8 @@ LOST_CTE = f"""daily_price AS (
   FROM clean_prices GROUP BY 1, 2),
 lost AS (
   SELECT o.event_id, o."timestamp", o.region_name, o.country, o.affected_customers, o.duration_minutes, p.avg_price,
-    o.affected_customers * o.duration_minutes / 60000.0 AS energy_not_delivered_mwh,
-    o.affected_customers * o.duration_minutes / 60000.0 * p.avg_price AS lost_revenue_eur
+    CAST(o.affected_customers AS DOUBLE) * o.duration_minutes / 60000.0 AS energy_not_delivered_mwh,
+    CAST(o.affected_customers AS DOUBLE) * o.duration_minutes / 60000.0 * p.avg_price AS lost_revenue_eur
   FROM (SELECT *, {INSIGHT_COUNTRY} AS country, {utc_date('"timestamp"')} AS d FROM ops) o
   LEFT JOIN daily_price p ON o.d = p.price_date AND o.country = p.price_region)"""
 

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -22,6 +23,7 @@ from gridlake.operators import events as event_ops
 from gridlake.operators import prices as price_ops
 from gridlake.operators.assets import normalized_substation_id
 from gridlake.sources import raw
+from gridlake.sources.tables import is_missing
 
 C = F.col
 
@@ -69,7 +71,9 @@ def table_status(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     for name, path in tables.items():
         try:
             df = spark.read.parquet(path)
-        except Exception:  # the table is absent: report it, do not fail the report
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             parts.append(spark.createDataFrame([(name, None, None, "MISSING")], STATUS_SCHEMA))
             continue
         n = F.count(F.lit(1))
@@ -172,10 +176,13 @@ def grain_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFra
 def referential_report(child: DataFrame, parent_keys: DataFrame, relation: str, key: str = "substation_id") -> DataFrame:
     """Child rows whose key is among the (distinct) parent keys.
 
-    ``parent_keys`` has one column ``__parent`` and no repeats, so the left
-    join never multiplies child rows."""
-    joined = child.select(C(key).alias("__child")).join(parent_keys, C("__child") == C("__parent"), "left")
-    row = joined.agg(F.count(F.lit(1)).alias("child_rows"), F.count_if(C("__parent").isNotNull()).alias("matched_rows"))
+    ``parent_keys`` has one column ``__parent`` and no repeats. Child rows are
+    counted per key first, so a busy key is one row of the join."""
+    counts = child.groupBy(C(key).alias("__child")).agg(F.count(F.lit(1)).alias("__rows"))
+    joined = counts.join(parent_keys, C("__child") == C("__parent"), "left")
+    known = F.when(C("__parent").isNotNull(), C("__rows"))
+    row = joined.agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("child_rows"),
+                     F.coalesce(F.sum(known), F.lit(0)).alias("matched_rows"))
     orphans = C("child_rows") - C("matched_rows")
     return row.select(F.lit(relation).alias("relation"), "child_rows", "matched_rows", orphans.alias("orphan_rows"),
                       _pct(C("matched_rows"), C("child_rows")).alias("match_pct"),

@@ -7,8 +7,10 @@ jobs start from stored files rather than re-running the whole plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -25,6 +27,11 @@ def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def ensure_database(spark: SparkSession, database: str | None) -> None:
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -39,10 +46,16 @@ def table_scan(spark: SparkSession, name: str, database: str | None = None,
 
 def table_overwrite(df: DataFrame, name: str, database: str | None = None,
                     partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Replace a table's data and schema with ``df`` and return the stored table."""
+    """Replace a table's data and schema with ``df`` and return the stored table.
+
+    Each build is written to a new folder in the warehouse, to which the catalog entry
+    then points. So a table can be replaced by sessions whose catalog doesn't know it yet,
+    and readers of the earlier build are not disturbed. Earlier builds stay on storage."""
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+    warehouse = str(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    folder = f"{warehouse}/{database or 'default'}.builds/{name}/{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite").format(fmt).option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name, database))

@@ -25,13 +25,14 @@ import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlake.session import storage_root
 from gridlake.sources import raw
-from gridlake.sources.tables import BRONZE, ensure_database, qualified
+from gridlake.sources.tables import BRONZE, ensure_database, is_missing, qualified
 
 RESCUED = "_rescued_data"
 BATCH_COLUMN = "batch_id"
@@ -82,9 +83,11 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     new_rescue = _rescue_json(castable, typed)
     if RESCUED in present:
         old = F.col(RESCUED).cast("string")
+        # Earlier rescued text that isn't a JSON object is kept whole; a value of now goes before one of then.
+        before = F.coalesce(F.from_json(old, "map<string,string>"), F.create_map(F.lit(RESCUED), old))
+        now = F.from_json(new_rescue, "map<string,string>")
         merged = F.when(new_rescue.isNull(), old).when(old.isNull(), new_rescue).otherwise(
-            F.to_json(F.map_concat(F.from_json(old, "map<string,string>"),
-                                   F.from_json(new_rescue, "map<string,string>"))))
+            F.to_json(F.map_zip_with(before, now, lambda _, then, latest: F.coalesce(latest, then))))
     else:
         merged = new_rescue
     declared = [typed[f.name].alias(f.name) if f.name != RESCUED else merged.alias(RESCUED)
@@ -160,7 +163,11 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
     checkpoint folder on a cluster); it is what makes a rerun add only unseen
     files and a replayed batch overwrite rather than duplicate."""
     glob = file_glob or ("*.csv" if fmt == "csv" else "*.parquet")
-    known = {"schema": schema or recorded_schema(spark, checkpoint_path)}
+    earlier = recorded_schema(spark, checkpoint_path)
+    if schema and earlier:
+        # Columns that widened the table keep the type they came with.
+        schema = StructType(schema.fields + [f for f in earlier.fields if f.name not in schema.fieldNames()])
+    known = {"schema": schema or earlier}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.collect()]  # file names only, at most max_files_per_batch
@@ -181,7 +188,10 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
     declared = known["schema"] or StructType([StructField(RESCUED, StringType(), True)])
     try:
         stored = read_bronze(spark, table_path, declared)
-    except Exception:  # nothing has ever landed: an empty table of the declared shape
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        # Nothing has ever landed: an empty table of the declared shape.
         stored = spark.createDataFrame([], declared)
     if table_name:
         register_table(spark, table_name, table_path, database)
@@ -204,7 +214,9 @@ def recorded_schema(spark: SparkSession, checkpoint_path: str) -> StructType | N
     """The schema recorded by the last ingestion run, or None before the first."""
     try:
         rows = spark.read.text(_schema_path(checkpoint_path)).collect()
-    except Exception:  # nothing recorded yet
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return StructType.fromJson(json.loads(rows[0][0])) if rows else None
 
@@ -229,11 +241,13 @@ def feed_locations(spark: SparkSession, feed: str, source: str) -> tuple[str, st
 
 
 def ingest_feed_from_folder(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Ingest the Parquet delivery ``<data_dir>/<feed>.parquet`` into its bronze table."""
+    """Ingest the Parquet delivery ``<data_dir>/<feed>.parquet``, a file or a folder of
+    files, into its bronze table."""
     schema, table = FEEDS[feed]
     table_path, checkpoint = feed_locations(spark, feed, f"{data_dir.rstrip('/')}/{feed}.parquet")
-    return ingest_feed(spark, data_dir, table_path, checkpoint, schema, fmt="parquet",
-                       file_glob=f"{feed}.parquet", table_name=table)
+    # As a pattern, the path may be a file as well as a folder.
+    landing = f"{data_dir.rstrip('/')}/{feed}.parque[t]"
+    return ingest_feed(spark, landing, table_path, checkpoint, schema, fmt="parquet", table_name=table)
 
 
 def bronze_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
