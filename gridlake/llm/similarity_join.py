@@ -3,7 +3,8 @@
 All word n-grams stand in one global order, that of their hashes. The order is cut
 into fragments, so a document is a row of segments, one for each fragment.
 
-1. *Candidates.* Two documents that are similar enough differ in few n-grams. With
+1. *Candidates.* Documents with many n-grams of their own are similar to none and left out.
+   Two documents that are similar enough differ in few n-grams. With
    more fragments than n-grams in which they may differ, at least one segment is
    the same in both. So only documents with an equal segment are compared. A passage
    that many documents share doesn't make candidates of them: it is spread over many
@@ -102,6 +103,36 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
     return columns.mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
 
 
+def sets_with_company(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """set_id and a doc_id of every set that may have a similar one.
+
+    A set has at most 100 - ``percent`` percent of its n-grams to itself if another one is
+    similar enough. Its own n-grams are counted fragment by fragment and summed; part of the
+    order is enough to leave out nearly all texts that share only passages with others."""
+    part = min(1.0, 2.5 * (100 - percent) / 100)
+    end = np.array([min(2 ** 64 - 1, int(part * 2 ** 64))], np.uint64)
+
+    def first_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = TermHashes()
+        for batch in batches:
+            owned: dict[int, np.ndarray] = {}
+            for text in batch.column(0).cast(pa.binary()).to_pylist():
+                ngrams = text_ngrams(text, width, terms)
+                if len(ngrams):
+                    owned[_set_id(ngrams)] = ngrams[:np.searchsorted(ngrams, end)[0]]
+            if owned:
+                owner = np.repeat(np.fromiter(owned, np.int64), [len(v) for v in owned.values()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(list(owned.values())).view(np.int64)), pa.array(owner)], ["ngram", "set_id"])
+
+    owners = (docs.select(F.col("text").cast("string")).mapInArrow(first_fragments, "ngram long, set_id long")
+              .groupBy("ngram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")))
+    own = owners.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("own"))
+    return (sets.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+            .join(own, "set_id", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
+            .select("set_id", "doc_id"))
+
+
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Link every set with the smallest set that has an equal segment.
 
@@ -218,7 +249,9 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     nothing. Repeated rows stay, in one group. A row without doc_id belongs to the group of
     its equal texts, but links no other texts. Links are exact up to equal 64-bit hashes."""
     sets = stored(ngram_sets(docs, width))
-    families = stored(connected_components(candidate_links(docs, width, percent)))
+    company = stored(sets_with_company(docs, sets, width, percent).select("doc_id").distinct())
+    close = docs.select("doc_id", "text").join(small_side(company), "doc_id")
+    families = stored(connected_components(candidate_links(close, width, percent)))
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
     groups = connected_components(similar_links(docs, sets, families, width, percent))
     placed = (sets.join(groups, F.col("set_id") == F.col("node"), "left")
