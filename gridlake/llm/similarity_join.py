@@ -1,14 +1,11 @@
 """Exact n-gram Jaccard join by vertical partitioning.
 
-All word n-grams stand in one global order, that of their hashes. The order is cut
-into fragments, so a document is a row of segments, one for each fragment.
+All word n-grams stand in one global order, which is cut into fragments.
 
 1. *Candidates.* Documents with many n-grams of their own are similar to none and left out.
-   Two documents that are similar enough differ in few n-grams. With
-   more fragments than n-grams in which they may differ, at least one segment is
-   the same in both. So only documents with an equal segment are compared. A passage
-   that many documents share doesn't make candidates of them: it is spread over many
-   segments, each of which also holds n-grams of the rest of the document.
+   Of the rest, two documents that are similar enough share one of the rarest n-grams of
+   each. A passage that many documents share doesn't make candidates of them, since its
+   n-grams are frequent and come last.
 2. *Overlaps.* Candidates form families. Within a family, the overlap of every pair is
    counted for one fragment after the other and summed per pair. A large family is cut
    into blocks, and each pair of blocks is a task of its own.
@@ -21,7 +18,6 @@ Documents with equal n-gram sets are one node throughout, however many copies th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,43 +34,6 @@ BLOCK_SETS = 512
 FRAGMENT_NGRAMS = 4096
 
 
-@lru_cache(maxsize=None)
-def size_levels(percent: int) -> np.ndarray:
-    """Upper set sizes of levels: sets that can be linked are at most one level apart."""
-    bounds = [1]
-    while bounds[-1] < 2 ** 40:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.array(bounds, np.int64)
-
-
-@lru_cache(maxsize=4096)
-def fragment_edges(size: int, percent: int) -> tuple[np.ndarray, int]:
-    """Where the n-gram order is cut for sets of up to ``size`` n-grams, and how many
-    segments of a set may be empty before its empty ones count as segments too.
-
-    A linked pair differs in at most 2 * size * (100 - percent) / (100 + percent) n-grams."""
-    differing = 2 * size * (100 - percent) // (100 + percent)
-    spare = int(differing >= 8)
-    count = differing + 1 + spare
-    return np.array([(k << 64) // count for k in range(1, count)], np.uint64), spare
-
-
-def segment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set of n-gram hashes, at least one of which is also a key of any
-    set that is similar enough."""
-    own = int(np.searchsorted(size_levels(percent), len(ngrams)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ngrams), dtype=np.uint64)])
-    keys = []
-    for level in (own, own + 1):
-        edges, spare = fragment_edges(int(size_levels(percent)[level]), percent)
-        cuts = np.concatenate([[0], np.searchsorted(ngrams, edges), [len(ngrams)]])
-        fragment = np.arange(len(cuts) - 1, dtype=np.uint64)
-        key = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(fragment + np.uint64(level << 40)))
-        filled = cuts[1:] > cuts[:-1]
-        keys.append(key if len(filled) - filled.sum() > spare else key[filled])
-    return np.concatenate(keys)
-
-
 def text_ngrams(text: bytes | None, width: int, terms: TermHashes) -> np.ndarray:
     """Sorted distinct n-gram hashes of a text: ASCII letters in lower case, words between
     ASCII white space."""
@@ -134,38 +93,35 @@ def sets_with_company(docs: DataFrame, sets: DataFrame, width: int, percent: int
 
 
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Link every set with the smallest set that has an equal segment.
+    """Tie every set to the sets that may be similar, over the rarest n-grams of each.
 
-    Sets of one batch that share a segment are linked at once, and only the smallest of them
-    goes on to meet those of other batches. So a segment that very many sets share is sent
-    once per batch."""
+    Two sets that are similar enough miss at most 100 - ``percent`` percent of their n-grams
+    in each other. So in one order of all n-grams, they meet within the first so many and one
+    more of both. With rare n-grams first, a passage that many sets share ties none of them
+    that has enough other text. Each n-gram ties its sets to the smallest one, not in pairs."""
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = TermHashes()
         for batch in batches:
-            keys: dict[int, np.ndarray] = {}
+            held: dict[int, np.ndarray] = {}
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 ngrams = text_ngrams(text, width, terms)
-                if len(ngrams) and (set_id := _set_id(ngrams)) not in keys:
-                    keys[set_id] = segment_keys(ngrams, percent)
-            if not keys:
-                continue
-            ids = np.array(sorted(keys), np.int64)
-            owner = np.repeat(ids, [len(keys[i]) for i in ids])
-            key, at, group = np.unique(np.concatenate([keys[i] for i in ids]), return_index=True, return_inverse=True)
-            first = owner[at]
-            later = owner != first[group]
-            linked = np.unique(np.stack([owner[later], first[group[later]]]), axis=1)
-            # Finished links travel under a key of their own.
-            apart = mix(linked[0].view(np.uint64) + np.uint64(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key, apart]).view(np.int64)), pa.array(np.concatenate([first, linked[0]])),
-                 pa.array(np.concatenate([first, linked[1]]),
-                          mask=np.arange(len(key) + len(apart)) < len(key))], ["key", "a", "b"])
-
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(segments, "key long, a long, b long")
-    smallest = F.min("a").over(Window.partitionBy("key"))
-    return rows.select("a", F.coalesce("b", smallest).alias("b")).where("a != b").distinct()
+                if len(ngrams):
+                    held[_set_id(ngrams)] = ngrams
+            if held:
+                sizes = [len(v) for v in held.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(list(held.values())).view(np.int64)),
+                     pa.array(np.repeat(np.fromiter(held, np.int64), sizes)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), sizes))], ["ngram", "set_id", "size"])
+
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(members, "ngram long, set_id long, size int")
+    # Stored, so that both sides of the join are shuffled and Spark can split a frequent n-gram.
+    uses = stored(rows.groupBy("ngram").agg(F.count("*").alias("uses"), F.min("set_id").alias("first")))
+    rarest_first = Window.partitionBy("set_id").orderBy("uses", "ngram")
+    return (rows.join(uses, "ngram").withColumn("place", F.dense_rank().over(rarest_first))
+            .where(F.col("place") <= F.floor((100 - percent) * F.col("size").cast("long") / 100) + 1)
+            .select(F.col("set_id").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
 
 
 def pair_overlaps(sets: list[np.ndarray]) -> np.ndarray:

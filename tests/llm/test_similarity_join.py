@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
 
 from gridlake.llm import similarity_join
-from gridlake.llm.similarity_join import segment_keys, similarity_groups, without_near_copies
-from gridlake.llm.terms import mix
+from gridlake.llm.similarity_join import candidate_links, similarity_groups, without_near_copies
 
 SCHEMA = "doc_id long, text string, node string, root long"
 
@@ -61,19 +59,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, block):
     assert sorted(map(tuple, found)) == expected_groups(rows, width, percent)
 
 
-def test_similar_sets_share_a_segment():
-    pick = np.random.default_rng(5)
-    for size in [1, 2, 5, 9, 10, 19, 20, 40, 150, 700]:
-        for percent in (80, 90):
-            for _ in range(60):
-                most = size * (100 - percent) // 100
-                removed = pick.integers(0, most + 1)
-                added = max(0, 100 * (size - removed) // percent - size)
-                values = mix(pick.integers(0, 2**62, size + added).astype(np.uint64))
-                a, b = np.unique(values[:size]), np.unique(values[removed:])
-                both = len(np.intersect1d(a, b))
-                if 100 * both >= percent * (len(a) + len(b) - both):
-                    assert np.intersect1d(segment_keys(a, percent), segment_keys(b, percent)).size
+def test_shared_passage_makes_no_candidates(spark):
+    """Made-up texts that have a passage in common, three of them copied with one change."""
+    pick = random.Random(3)
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [passage + " " + " ".join(f"w{pick.randrange(10**6)}" for _ in range(140)) for _ in range(50)]
+    texts += [f"{t} end" for t in texts[:3]]
+    # Repeated rows take no places from the n-grams of their set.
+    rows = [(k, t) for k, t in enumerate(texts)] * 3
+    links = candidate_links(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 5, 80)
+    assert links.count() == 3
 
 
 def test_empty_table_and_missing_ids(spark):
