@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.storage import small_side, stored
-from gridlake.llm.terms import TermHashes
+from gridlake.llm.terms import word_hashes
 
 PHRASE_WORDS = 10
 # Words that may be put into a phrase for a proximity match.
@@ -41,10 +41,10 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
     """Items as (id, term hashes), in blocks. Items without words are left out."""
-    terms, block, size = TermHashes(), [], 0
+    block, size = [], 0
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     for item_id, text in items.where("item_id IS NOT NULL").distinct().toLocalIterator():
-        words = terms.of(words_of((text or "").encode()))
+        words = word_hashes(words_of((text or "").encode()))
         if len(words):
             block.append((item_id, words))
             size += len(words)
@@ -59,10 +59,10 @@ def count_terms(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
     """How often each term of a sorted vocabulary occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, total = TermHashes(), np.zeros(len(vocabulary) + 1, np.int64)
+        total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()).to_pylist():
-                hashes = terms.of(words_of(text))
+                hashes = word_hashes(words_of(text))
                 place = np.searchsorted(vocabulary, hashes)
                 place[vocabulary[np.minimum(place, len(vocabulary) - 1)] != hashes] = len(vocabulary)
                 total += np.bincount(place, minlength=len(total))
@@ -94,11 +94,10 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """Per text: its number of words, and terms and positions of its postings."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes_of = TermHashes()
         for batch in batches:
             sizes, terms, positions = [], [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
-                hashes = hashes_of.of(words_of(text))
+                hashes = word_hashes(words_of(text))
                 place = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
                 at = np.flatnonzero(vocabulary[place] == hashes) if len(vocabulary) else np.empty(0, np.int64)
                 sizes.append(len(hashes))
@@ -164,12 +163,11 @@ def compare_places(docs: DataFrame, places: DataFrame, block: list[Item], phrase
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermHashes()
         for batch in batches:
             rows = []
             for text_id, text, found in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
                                             batch.column(2).to_pylist()):
-                doc, hits, exact, near = terms.of(words_of(text)), [], set(), set()
+                doc, hits, exact, near = word_hashes(words_of(text)), [], set(), set()
                 for place in found:
                     name, item = shared.value[place["item"]]
                     low = (place["cell"] - 1) * (slop + 1)

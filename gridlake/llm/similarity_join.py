@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.components import connected_components
 from gridlake.llm.storage import small_side, stored
-from gridlake.llm.terms import TermHashes, mix, ngram_hashes
+from gridlake.llm.terms import mix, ngram_hashes, sorted_distinct, word_hashes
 
 # Sets that one side of a comparison task holds at most, about.
 BLOCK_SETS = 512
@@ -34,10 +34,10 @@ BLOCK_SETS = 512
 FRAGMENT_NGRAMS = 4096
 
 
-def text_ngrams(text: bytes | None, width: int, terms: TermHashes) -> np.ndarray:
+def text_ngrams(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct n-gram hashes of a text: ASCII letters in lower case, words between
     ASCII white space."""
-    return np.unique(ngram_hashes(terms.of((text or b"").lower().split()), width))
+    return sorted_distinct(ngram_hashes(word_hashes((text or b"").lower().split()), width))
 
 
 def _set_id(ngrams: np.ndarray) -> int:
@@ -48,11 +48,10 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles and set_id (null for an empty set) of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermHashes()
         for batch in batches:
             sizes, ids = [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
-                ngrams = text_ngrams(text, width, terms)
+                ngrams = text_ngrams(text, width)
                 sizes.append(len(ngrams))
                 ids.append(_set_id(ngrams) if len(ngrams) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
@@ -72,11 +71,10 @@ def sets_with_company(docs: DataFrame, sets: DataFrame, width: int, percent: int
     end = np.array([min(2 ** 64 - 1, int(part * 2 ** 64))], np.uint64)
 
     def first_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermHashes()
         for batch in batches:
             owned: dict[int, np.ndarray] = {}
             for text in batch.column(0).cast(pa.binary()).to_pylist():
-                ngrams = text_ngrams(text, width, terms)
+                ngrams = text_ngrams(text, width)
                 if len(ngrams):
                     owned[_set_id(ngrams)] = ngrams[:np.searchsorted(ngrams, end)[0]]
             if owned:
@@ -101,11 +99,10 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     that has enough other text. Each n-gram ties its sets to the smallest one, not in pairs."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermHashes()
         for batch in batches:
             held: dict[int, np.ndarray] = {}
             for text in batch.column(0).cast(pa.binary()).to_pylist():
-                ngrams = text_ngrams(text, width, terms)
+                ngrams = text_ngrams(text, width)
                 if len(ngrams):
                     held[_set_id(ngrams)] = ngrams
             if held:
@@ -165,9 +162,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width:
                      .groupBy("set_id", "root").agg(F.min("doc_id").alias("doc_id")).join(blocks, "root"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermHashes()
         for batch in batches:
-            ngrams = [text_ngrams(t, width, terms) for t in batch.column(0).cast(pa.binary()).to_pylist()]
+            ngrams = [text_ngrams(t, width) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             same = [len(g) > 0 and _set_id(g) == i for g, i in zip(ngrams, batch.column(1).to_pylist())]
             rest = pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([g.tobytes() for g in ngrams], pa.binary())],

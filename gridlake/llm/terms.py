@@ -10,21 +10,15 @@ MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 
 
-class TermHashes(dict):
-    """Hash of each word, remembered for the words seen last."""
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """One hash for each word. Hashing anew is faster than remembering the hashes of a large vocabulary."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
-    def __init__(self, capacity: int = 500_000):
-        super().__init__()
-        self.capacity = capacity
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.capacity:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. On long arrays of hashes, this is several times as fast as np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def mix(values: np.ndarray) -> np.ndarray:
