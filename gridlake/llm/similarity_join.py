@@ -8,7 +8,7 @@ All word n-grams stand in one global order, which is cut into fragments.
    n-grams are frequent and come last.
 2. *Overlaps.* Candidates form families. Within a family, the overlap of every pair is
    counted for one fragment after the other and summed per pair. A large family is cut
-   into blocks, and each pair of blocks is a task of its own.
+   into blocks. Only sets that stay outside its largest group meet all other blocks.
 3. *Groups.* The links join into connected components. A task returns links enough to
    connect what is connected, not all pairs.
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.components import connected_components
-from gridlake.llm.storage import small_side, stored
+from gridlake.llm.storage import BROADCAST_ROWS, small_side, stored
 from gridlake.llm.terms import mix, ngram_hashes, sorted_distinct, word_hashes
 
 # Sets that one side of a comparison task holds at most, about.
@@ -155,11 +155,10 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> t
     return ids[apart], ids[root[apart]]
 
 
-def similar_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare the sets of each family, and return links that connect the similar ones."""
-    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    members = stored(sets.select("set_id", "doc_id").join(families, F.col("set_id") == F.col("node"))
-                     .groupBy("set_id", "root").agg(F.min("doc_id").alias("doc_id")).join(blocks, "root"))
+def compare_sets(docs: DataFrame, dealt: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between similar sets that meet in a task.
+
+    ``dealt`` has doc_id, set_id, root (the family) and the numbers of the tasks that get the set."""
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,26 +166,60 @@ def similar_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width:
             same = [len(g) > 0 and _set_id(g) == i for g, i in zip(ngrams, batch.column(1).to_pylist())]
             rest = pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([g.tobytes() for g in ngrams], pa.binary())],
-                ["set_id", "root", "blocks", "ngrams"])
+                ["set_id", "root", "tasks", "ngrams"])
             yield rest.filter(pa.array(same, pa.bool_()))
 
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-             .join(small_side(members), "doc_id").select("text", "set_id", "root", "blocks"))
-    contents = texts.mapInArrow(read_sets, "set_id long, root long, blocks int, ngrams binary")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (contents.withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .where("own != other OR blocks = 1")
-             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "set_id", "ngrams"))
-
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
         blobs = table.column("ngrams").to_pylist()
         a, b = connecting_links(ids, [np.frombuffer(blobs[k], np.uint64) for k in first], percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return dealt.groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
+    numbers = dealt.agg(F.sum(F.size("tasks") + 3)).first()[0] or 0
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+             .join(F.broadcast(dealt) if numbers <= 4 * BROADCAST_ROWS else dealt, "doc_id").select("text", "set_id", "root", "tasks"))
+    return (texts.mapInArrow(read_sets, "set_id long, root long, tasks array<long>, ngrams binary")
+            .select("set_id", "root", F.explode("tasks").alias("task"), "ngrams")
+            .groupBy("root", "task").applyInArrow(compare, "a long, b long"))
+
+
+def deal_rest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal out what is still to be compared in families of several blocks.
+
+    Sets of a family's largest group are connected already. Each other set is compared with
+    the whole family: the others fill the first blocks, and each of these meets all blocks."""
+    placed = (members.where("blocks > 1").join(groups.withColumnRenamed("root", "group"), F.col("set_id") == F.col("node"), "left")
+              .select("doc_id", "set_id", "root", F.coalesce("group", "set_id").alias("group")))
+    largest = (placed.groupBy("root", "group").agg(F.count("*").alias("n"))
+               .groupBy("root").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n"))
+               .where("n > top.n")
+               .select("root", F.col("top.group").alias("main"), F.ceil(F.col("top.n") / BLOCK_SETS).alias("main_blocks"),
+                       F.ceil((F.col("n") - F.col("top.n")) / BLOCK_SETS).alias("rest_blocks")))
+    joined = placed.join(largest, "root").withColumn("blocks", F.expr("rest_blocks + main_blocks"))
+    own = F.expr("""IF(group = main, rest_blocks + pmod(xxhash64(set_id), main_blocks), pmod(xxhash64(set_id), rest_blocks))""")
+    tasks = F.expr("""transform(filter(sequence(0L, IF(group = main, rest_blocks, blocks) - 1), other -> other != own),
+                                other -> least(own, other) * blocks + greatest(own, other))""")
+    return joined.withColumn("own", own).select("doc_id", "set_id", "root", tasks.alias("tasks"))
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the sets of each family, and give every linked set the smallest one it reaches.
+
+    A family of several blocks is cut into blocks twice, by different hashes. Near copies of
+    one text find together in this way, at a cost that grows with their number. Then the sets
+    outside the largest group are compared with all others, so that no link is lost."""
+    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    members = stored(sets.select("set_id", "doc_id").join(families, F.col("set_id") == F.col("node"))
+                     .groupBy("set_id", "root").agg(F.min("doc_id").alias("doc_id")).join(blocks, "root"))
+    twice = F.expr("""IF(blocks = 1, array(0L), array(pmod(xxhash64(set_id), blocks),
+                                                      blocks + pmod(xxhash64(set_id, 'again'), blocks)))""")
+    groups = connected_components(compare_sets(
+        docs, members.select("doc_id", "set_id", "root", twice.alias("tasks")), width, percent))
+    rest = stored(deal_rest(members, groups))
+    if rest.isEmpty():
+        return groups
+    found = compare_sets(docs, rest, width, percent)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
 
 
 def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -205,7 +238,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     close = docs.select("doc_id", "text").join(small_side(company), "doc_id")
     families = stored(connected_components(candidate_links(close, width, percent)))
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    groups = connected_components(similar_links(docs, sets, families, width, percent))
+    groups = similar_sets(docs, sets, families, width, percent)
     placed = (sets.join(groups, F.col("set_id") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("group")))
     first = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))
