@@ -96,7 +96,8 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     Two sets that are similar enough miss at most 100 - ``percent`` percent of their n-grams
     in each other. So in one order of all n-grams, they meet within the first so many and one
     more of both. With rare n-grams first, a passage that many sets share ties none of them
-    that has enough other text. Each n-gram ties its sets to the smallest one, not in pairs."""
+    that has enough other text. Each n-gram ties the sets that have it among their rarest to
+    the smallest of them, not in pairs."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,12 +114,16 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
                      pa.array(np.repeat(np.array(sizes, np.int32), sizes))], ["ngram", "set_id", "size"])
 
     rows = docs.select(F.col("text").cast("string")).mapInArrow(members, "ngram long, set_id long, size int")
-    # Stored, so that both sides of the join are shuffled and Spark can split a frequent n-gram.
-    uses = stored(rows.groupBy("ngram").agg(F.count("*").alias("uses"), F.min("set_id").alias("first")))
+    # Stored, so that both sides of a join are shuffled and Spark can split a frequent n-gram.
+    uses = stored(rows.groupBy("ngram").agg(F.count("*").alias("uses")).where("uses > 1"))
     rarest_first = Window.partitionBy("set_id").orderBy("uses", "ngram")
-    return (rows.join(uses, "ngram").withColumn("place", F.dense_rank().over(rarest_first))
-            .where(F.col("place") <= F.floor((100 - percent) * F.col("size").cast("long") / 100) + 1)
-            .select(F.col("set_id").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
+    rarest = stored(rows.join(uses, "ngram", "left").withColumn("place", F.dense_rank().over(rarest_first))
+                    .where(F.col("place") <= F.floor((100 - percent) * F.col("size").cast("long") / 100) + 1)
+                    .where("uses > 1").select("ngram", "set_id").distinct())
+    meeting = stored(rarest.groupBy("ngram").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+                     .where("first != last").select("ngram", "first"))
+    return (rarest.join(meeting, "ngram").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+            .where("a != b").distinct())
 
 
 def pair_overlaps(sets: list[np.ndarray]) -> np.ndarray:
