@@ -9,6 +9,8 @@ directory, so neither a common notice nor a full directory weighs on one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,13 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution-ShareAlike 4.0 International"),
     ("proprietary", "Copyright. All rights reserved"),
 ]
-# Each template has one of these words, in any case.
-STATEMENT = r"(?i)licen[cs]e|permi|copyright|redistribut"
+# Terms of the templates that any text may have. All others mark a statement about rights.
+EVERYDAY = set("a all any and are binary by can charge code copy except file form forms free general in international is it may "
+               "not obtain obtaining of or person program public software source subject terms the this to under use v version "
+               "with without work you".split())
+MARKS = sorted({term for _, text in TEMPLATES for term in re.findall(r"[a-z]+", text.lower())} - EVERYDAY)
+# A word of a statement about rights, in any case: a mark, or another form of the usual ones.
+STATEMENT = rf"(?i)licen[cs]|permi|copyright|redistribut|\b(?:{'|'.join(MARKS)})\b"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-_.].*)?$"
 TERM_BREAK = r"[^\p{L}\p{N}]+"
 MIN_COSINE = 0.6

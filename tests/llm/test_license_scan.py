@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 
-from gridlake.llm.license_scan import TEMPLATES, match_statements, scan_licenses
+from gridlake.llm.license_scan import STATEMENT, TEMPLATES, match_statements, scan_licenses
 
 
 def test_cosines_equal_plain_python(spark):
@@ -42,3 +42,14 @@ def test_files_take_the_nearest_license(spark):
         ("a/b/c/license_notes", "Apache-2.0", "inherited", "a/b/"), (None, None, None, None), (None, "MIT", "own", None),
         ("/r/x", "MIT", "inherited", "")])
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_every_form_of_notice_is_compared(spark):
+    forms = TEMPLATES + [
+        ("proprietary", "All rights reserved."), ("MIT", "Released under the MIT License."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.")]
+    assert [text for _, text in forms if not re.search(STATEMENT, text)] == []
+    files = spark.createDataFrame([(f"{k}/x", f"some words\n{text}\nmore words") for k, (_, text) in enumerate(forms)], "path string, text string")
+    found = {r.path: (r.license, r.origin) for r in scan_licenses(files).collect()}
+    assert found == {f"{k}/x": (name, "own") for k, (name, _) in enumerate(forms)}
