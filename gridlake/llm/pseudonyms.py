@@ -91,6 +91,23 @@ def bank_account(text: str, permute: Permutation) -> str | None:
     return f"{text[:2]}{check(text[:2], rest):02d}{rest}"
 
 
+def in_groups(replace: Callable[[str, Permutation], str | None]) -> Callable[[str, Permutation], str | None]:
+    """The same replacement for values written in groups, whose separators stay in place."""
+    def replaced(text: str, permute: Permutation) -> str | None:
+        new = replace(re.sub("[ -]", "", text), permute)
+        if new is None:
+            return None
+        characters = iter(new)
+        return "".join(c if c in " -" else next(characters) for c in text)
+    return replaced
+
+
+def card_number(text: str, permute: Permutation) -> str | None:
+    """Account numbers of 16 to 19 digits whose check digit is right."""
+    valid = 16 <= len(text) <= 19 and check_digit(text[:-1]) == int(text[-1])
+    return account_number(text, permute) if valid else None
+
+
 def social_number(text: str, permute: Permutation) -> str | None:
     """Nine digits in three groups, of which none is all zeros and the first is in use."""
     valid = lambda n: n // 10**6 not in (0, 666) and n < 900 * 10**6 and n // 10**4 % 100 > 0 and n % 10**4 > 0
@@ -111,15 +128,24 @@ def address(text: str, permute: Permutation) -> str | None:
 
 
 def calendar_date(text: str, permute: Permutation) -> str | None:
-    """Days of two centuries, written with the year first or last."""
+    """Days of two centuries, written with the year first or last.
+
+    With the year last, the day comes first. Only if the number in the middle can't be a month,
+    the month does; such days are permuted among themselves, so that they stay recognisable."""
     first, mark, middle, _, last = re.split(r"([-./])", text)
     year, month, day = (first, middle, last) if len(first) == 4 else (last, middle, first)
+    month_first = len(first) == 2 and int(middle) > 12
+    if month_first:
+        month, day = day, month
     try:
         offset = (date(int(year), int(month), int(day)) - FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= offset < DAYS:
         return None
+    if month_first:
+        late = lambda n: (FIRST_DAY + timedelta(n)).day > 12
+        return (FIRST_DAY + timedelta(permute.number(offset, DAYS, "date", late))).strftime(f"%m{mark}%d{mark}%Y")
     new = FIRST_DAY + timedelta(permute.number(offset, DAYS, "date"))
     return new.strftime(f"%Y{mark}%m{mark}%d" if len(first) == 4 else f"%d{mark}%m{mark}%Y")
 
@@ -159,10 +185,61 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "phone": (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)", phone_number),
 }
 KIND_PATTERNS = {kind: re.compile(pattern, re.ASCII if kind != "mail" else 0) for kind, (pattern, _) in KINDS.items()}
+# Kinds that are also written in groups, with single spaces or hyphens in between. What follows a
+# value can look like one more group, so the longest run of whole groups that is valid counts.
+GROUPED: dict[str, tuple[re.Pattern, Callable[[str, Permutation], str | None]]] = {
+    "bank": (re.compile(r"(?<![^\W_])(?=([A-Z]{2}\d\d(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,4})?)(?![^\W_]))", re.ASCII),
+             in_groups(bank_account)),
+    "account": (re.compile(r"(?<!\d)(?=((?:\d{4}[ -]){3}\d{4}(?:[ -]\d{1,3})?|\d{6}[ -]\d{10,11})(?!\d))", re.ASCII),
+                in_groups(card_number)),
+}
+# Characters of the shortest and the longest value in groups.
+SHORTEST_GROUPED, LONGEST_GROUPED = 17, 48
 # What all kinds have in common; a text without it needs no closer look.
 HINT = re.compile(r"[0-9@]")
 
 
+def grouped_value(kind: str, text: str, at: int, permute: Permutation) -> tuple[int, int, str] | None:
+    """Start, end and replacement of the first valid value in groups from ``at`` on."""
+    pattern, replace = GROUPED[kind]
+    for match in pattern.finditer(text, at):
+        value = match[1]
+        while len(value) >= SHORTEST_GROUPED:
+            new = replace(value, permute)
+            if new is not None:
+                return match.start(), match.start() + len(value), new
+            value = value[:max(value.rfind(" "), value.rfind("-"), 0)]
+    return None
+
+
+def replacements(kind: str, text: str, permute: Permutation) -> Iterator[tuple[int, int, str]]:
+    """Start, end and replacement of each value of a kind, with those in groups first."""
+    taken, at = [], 0
+    while kind in GROUPED and (found := grouped_value(kind, text, at, permute)):
+        start, end, new = found
+        # A pseudonym that would be read with its neighbours is passed over, so that it can be restored.
+        near = max(at, start - LONGEST_GROUPED)
+        first = max(near - 1, 0)
+        offset = start - first
+        while True:
+            trial = text[first:start] + new + text[end:end + LONGEST_GROUPED]
+            again = grouped_value(kind, trial, near - first, permute)
+            if again and again[:2] == (offset, offset + end - start):
+                break
+            new = GROUPED[kind][1](new, permute)
+        taken.append((start, end, new))
+        at = end
+    at = 0
+    for start, end, new in [*taken, (len(text), len(text), "")]:
+        for match in KIND_PATTERNS[kind].finditer(text, at, start):
+            other = KINDS[kind][1](match[0], permute)
+            if other is not None:
+                yield match.start(), match.end(), other
+        if new:
+            yield start, end, new
+        at = end
+
+
 def pseudonymize_text(text: str, permute: Permutation) -> tuple[str, dict[str, int]]:
     """The text with all recognised values replaced, and how many of each kind there were.
 
@@ -171,19 +248,17 @@ def pseudonymize_text(text: str, permute: Permutation) -> tuple[str, dict[str, i
     if not HINT.search(text):
         return text, counts
     parts = [(text, False)]
-    for kind, (_, replace) in KINDS.items():
+    for kind in KINDS:
         result = []
         for part, done in parts:
             if done or not HINT.search(part):
                 result.append((part, done))
                 continue
             at = 0
-            for match in KIND_PATTERNS[kind].finditer(part):
-                new = replace(match[0], permute)
-                if new is not None:
-                    result += [(part[at:match.start()], False), (new, True)]
-                    at = match.end()
-                    counts[kind] = counts.get(kind, 0) + 1
+            for start, end, new in replacements(kind, part, permute):
+                result += [(part[at:start], False), (new, True)]
+                at = end
+                counts[kind] = counts.get(kind, 0) + 1
             result.append((part[at:], False))
         parts = result
     return "".join(part for part, _ in parts), counts

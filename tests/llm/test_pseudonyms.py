@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from gridlake.llm.pseudonyms import Permutation, check_digit, pseudonymize, pseudonymize_text
@@ -9,15 +11,15 @@ from gridlake.llm.pseudonyms import Permutation, check_digit, pseudonymize, pseu
 KEY = b"made up for tests"
 VALUES = {
     "mail": ["ann.34@mail7.example.com", "Éa.5@box.example.org"],
-    "date": ["1987-02-28", "31.12.1999", "01/02/2003"],
+    "date": ["1987-02-28", "31.12.1999", "01/02/2003", "12/25/1990", "02-28-2011"],
     "address": ["97.51.17.173", "8.8.8.8"],
-    "bank": ["GB82WEST12345698765432", "DE89370400440532013000"],
+    "bank": ["GB82WEST12345698765432", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE89-3704-0044-0532-0130-00"],
     "social": ["123-45-6789"],
     "key": ["b44e15e09fd311c3cf3163b66d5a9875b883d8ce", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"],
-    "account": ["4111111111111111", "9807915762804490"],
+    "account": ["4111111111111111", "9807915762804490", "4111 1111 1111 1111", "4111-1111-1111-1111", "411111 1111111111"],
     "phone": ["+1 (017) 555-7713", "+49 30 1234567", "020 7946 0958"],
 }
-UNTOUCHED = ["version 2.0", "CC BY-NC 4.0.", "1999", "300.1.2.3", "12 of 40", ""]
+UNTOUCHED = ["version 2.0", "CC BY-NC 4.0.", "1999", "300.1.2.3", "12 of 40", "1999 2000 2001 2002", "13/13/1990", "02/30/1990", ""]
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
@@ -51,6 +53,21 @@ def test_check_digits_stay_valid():
         assert check_digit(changed[:-1]) == int(changed[-1])
 
 
+def test_groups_are_the_same_value_and_keep_to_themselves():
+    change = lambda text: pseudonymize_text(text, Permutation(KEY))[0]
+    assert change("4111 1111 1111 1111").replace(" ", "") == change("4111111111111111")
+    assert change("GB82 WEST 1234 5698 7654 32").replace(" ", "") == change("GB82WEST12345698765432")
+    pick = random.Random(5)
+    for _ in range(300):
+        payload = f"{pick.randrange(10**14, 10**15)}"
+        card = payload + str(check_digit(payload))
+        card = " ".join(card[k:k + 4] for k in range(0, 16, 4))
+        text = f"{pick.choice(['in 2020', 'card', 'DE'])} {card} {pick.choice(['123', '12/25', '2024', 'DE89 3704 0044 0532 0130 00 BIC'])} x"
+        changed = change(text)
+        assert card not in changed and "0532 0130" not in changed
+        assert pseudonymize_text(changed, Permutation(KEY, undo=True))[0] == text
+
+
 def test_table_round_trip(spark):
     texts = [None, "", "no data"] + [f"x {v} y" for values in VALUES.values() for v in values] * 2
     docs = spark.createDataFrame([(k, t, None, "q") for k, t in enumerate(texts)] + [(None, "a@b.cd", None, None)],
