@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+# A head may lack its end tag. Then only those of its elements are hidden that hold text, and the body stays.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<head\b(?:(?!<(?:body|head)\b).)*?</head\s*>|<title\b.*?</title\s*>|"
+                    r"<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 LINE_TAGS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|"
                        r"ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[A-Za-z!][^>]*>")

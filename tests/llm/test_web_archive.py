@@ -19,6 +19,12 @@ def test_text_of_pages():
     assert html_to_text("a<!-- open <p>b") == "a" and html_to_text("") == ""
 
 
+def test_head_without_end_tag_leaves_the_body():
+    head = "<html><head><meta charset=utf-8><title>A</title><style>p{}</style><script>var b = '<body>'</script>"
+    for start in ("<body>", "<p>", "<header>", "", "</head><body>"):
+        assert html_to_text(f"{head}{start}One<p>Two") == "One\nTwo"
+
+
 def test_records_refer_to_their_source(spark, tmp_path):
     rows = [("<urn:uuid:1>", "http://x.example/d/e", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nA: b\r\n", PAGE, 1),
             (None, None, None, None, None, 1), ("<urn:uuid:2>", "http://[", "", "", '<a href="//[">' + "é" * 99_999, 1)]
