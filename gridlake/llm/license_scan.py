@@ -1,9 +1,9 @@
 """Find the licence of every file, from its own text or from the directories above it.
 
-Lines that speak of rights are compared with templates of licence notices by the cosine of
+Passages that speak of rights are compared with templates of licence notices by the cosine of
 their TF-IDF vectors, which are kept sparse, as rows (statement, term, weight). A file
 without a licence of its own takes that of the nearest licence file in a directory above it.
-Everything is DataFrame operations. Equal lines are compared once, and paths are joined per
+Everything is DataFrame operations. Equal passages are compared once, and paths are joined per
 directory, so neither a common notice nor a full directory weighs on one task.
 """
 
@@ -31,14 +31,19 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution-ShareAlike 4.0 International"),
     ("proprietary", "Copyright. All rights reserved"),
+    ("proprietary", "All rights reserved"),
 ]
-# Terms of the templates that any text may have. All others mark a statement about rights.
-EVERYDAY = set("a all any and are binary by can charge code copy except file form forms free general in international is it may "
-               "not obtain obtaining of or person program public software source subject terms the this to under use v version "
-               "with without work you".split())
+# Terms that tell a licence from others. A passage without any of them doesn't state it.
+TELLING = {"Apache-2.0": ["apache", "compliance"], "MIT": ["mit", "permission"], "GPL-3.0": ["gnu"], "BSD-3-Clause": ["redistribution"],
+           "MPL-2.0": ["mozilla"], "CC-BY-4.0": ["cc", "creative"], "CC-BY-NC-4.0": ["nc"], "CC-BY-SA-4.0": ["sa", "sharealike"],
+           "proprietary": ["rights"]}
+# Terms of the templates that any text may have, in one language or another. All others mark a statement about rights.
+EVERYDAY = set("a all any and are binary by can cc charge code copy except file form forms free general in international is it "
+               "may mit nc not obtain obtaining of or person program public sa software source subject terms the this to under "
+               "use v version with without work you".split())
 MARKS = sorted({term for _, text in TEMPLATES for term in re.findall(r"[a-z]+", text.lower())} - EVERYDAY)
-# A word of a statement about rights, in any case: a mark, or another form of the usual ones.
-STATEMENT = rf"(?i)licen[cs]|permi|copyright|redistribut|\b(?:{'|'.join(MARKS)})\b"
+# The start of a word that speaks of rights, in any case: a mark, or another form of the usual ones.
+STATEMENT = rf"(?i)(?<![a-z0-9])(?:licen[cs]|permi|copyright|redistribut|{'|'.join(MARKS)})"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-_.].*)?$"
 TERM_BREAK = r"[^\p{L}\p{N}]+"
 MIN_COSINE = 0.6
@@ -75,11 +80,43 @@ def match_statements(statements: DataFrame, templates: list[tuple[str, str]] = T
             .select("id", "best.license", "best.cosine"))
 
 
+def passages(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """_row and statement: the passages of each text that may be like a template.
+
+    A passage is a run of words across lines, at most as long as the template. It begins and
+    ends with terms of the template, so that the text around a notice doesn't count. Each is
+    taken at the first word in it that speaks of rights."""
+    words = [(name, re.findall(r"\w+", text.lower())) for name, text in templates]
+    terms = [(sorted(set(own)), TELLING.get(name, own), len(own)) for name, own in words]
+    reach = max(length for _, _, length in terms)
+    known = files.sparkSession.createDataFrame(terms, "terms array<string>, telling array<string>, length int")
+    text = F.col("text").cast("string")
+    # Generators keep the words from being split anew at each use.
+    split = files.where(text.rlike(STATEMENT)).select(
+        "_row", F.explode(F.array(F.array_remove(F.split(F.lower(text), TERM_BREAK), ""))).alias("words"))
+    marks = split.select("_row", "words", F.explode(F.array(F.filter(
+        F.transform("words", lambda word, k: F.when(word.rlike(STATEMENT), k)), lambda k: k.isNotNull()))).alias("marks"))
+
+    def around(mark: Column, number: Column) -> Column:
+        """The words that a passage with this mark, but none before it, can have."""
+        after_last = F.when(number > 0, F.get("marks", number - 1) + 1).otherwise(0)
+        start = F.greatest(after_last, mark - (reach - 1))
+        return F.struct((mark - start).alias("mark"), F.slice("words", start + 1, mark - start + reach).alias("near"))
+
+    near = marks.select("_row", F.explode(F.transform("marks", around)).alias("at")).select("_row", "at.mark", "at.near")
+    enough = lambda part: F.size(F.array_intersect(part, "terms")) >= F.size("terms") * MIN_COSINE ** 2
+    fits = lambda part: enough(part) & F.arrays_overlap(part, "telling")
+    likely = near.join(F.broadcast(known), fits(F.col("near")))
+    places = lambda first, last: F.filter(F.sequence(first, last), lambda k: F.array_contains("terms", F.get("near", k)))
+    ends = likely.select("*", F.explode(places(F.lit(0), F.col("mark"))).alias("start")).select(
+        "*", F.explode(places(F.col("mark"), F.least(F.size("near"), F.col("start") + F.col("length")) - 1)).alias("end"))
+    found = ends.select("_row", "terms", "telling", F.slice("near", F.col("start") + 1, F.col("end") - F.col("start") + 1).alias("part"))
+    return found.where(fits(F.col("part"))).select("_row", F.array_join("part", " ").alias("statement")).distinct()
+
+
 def own_licenses(files: DataFrame) -> DataFrame:
     """The licence stated most clearly in each text: _row, license and cosine."""
-    lines = F.filter(F.split(F.col("text").cast("string"), r"\R"), lambda line: line.rlike(STATEMENT))
-    found = stored(files.select("_row", F.explode(F.array_distinct(lines)).alias("statement"))
-                   .withColumn("id", F.shiftrightunsigned(F.xxhash64("statement"), 1)))
+    found = stored(passages(files).withColumn("id", F.shiftrightunsigned(F.xxhash64("statement"), 1)))
     matched = stored(match_statements(found.select("id", "statement").dropDuplicates(["id"])))
     best = F.min(F.struct((-F.round("cosine", 9)).alias("order"), "license", "cosine"))
     return (found.select("_row", "id").join(small_side(matched), "id").groupBy("_row").agg(best.alias("best"))

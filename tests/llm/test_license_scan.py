@@ -53,3 +53,18 @@ def test_every_form_of_notice_is_compared(spark):
     files = spark.createDataFrame([(f"{k}/x", f"some words\n{text}\nmore words") for k, (_, text) in enumerate(forms)], "path string, text string")
     found = {r.path: (r.license, r.origin) for r in scan_licenses(files).collect()}
     assert found == {f"{k}/x": (name, "own") for k, (name, _) in enumerate(forms)}
+
+
+def test_notices_are_found_across_lines_and_inside_them(spark):
+    around = "the river and the mill of the town are not in use by day " * 3
+    texts = {
+        "MPL-2.0": "# This Source Code Form is subject to the terms of the Mozilla\n# Public License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n# file, You can obtain one at the address below.",
+        "MIT": f"{around} Site by nobody, released under the MIT License, {around}",
+        "proprietary": f"{around} (c) 2020 nobody. All rights reserved. {around}",
+        "GPL-3.0": f"{around}\nGNU GENERAL PUBLIC\nLICENSE\nVersion 3, 29 June 2007\n{around}",
+        "Apache-2.0": f"{around} is licensed under\n  the Apache\n  License, Version\n 2.0 {around}",
+        None: f"{around} she drives under the license of the town; a table is reserved; all is permitted {around}",
+    }
+    files = spark.createDataFrame([(f"{name}/x", text) for name, text in texts.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{name}/x": name for name in texts}
