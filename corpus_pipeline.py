@@ -43,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    return pack_pieces(token_pieces(docs))
+    """The token ids of each piece of each document, and where it stands in the training sequences."""
+    return pack_pieces(token_pieces(docs, with_ids=True))
 
 
 STAGES = [

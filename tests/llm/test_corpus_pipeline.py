@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import corpus_pipeline
 
@@ -25,3 +26,4 @@ def test_stages_take_effect_in_turn(spark, tmp_path):
     assert "ann@mail7" not in left[-1][4].text and left[-1][4].n_chars == len(left[-1][4].text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 2, 4} and sum(r.length for r in packed) > 1000
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
