@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.batches import bounded_chunks
 from gridlake.llm.name_filter import build_filter, may_contain
-from gridlake.llm.storage import BROADCAST_ROWS, stored
 from gridlake.llm.terms import MIX_A, mix, sorted_distinct, word_hashes
 
 # Consecutive words that make a passage when they occur again.
@@ -195,8 +194,7 @@ def without_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Da
     whole, however often they occur. Repeated rows, with or without doc_id, lose all longer texts.
     Passages are equal when their 64-bit hashes are."""
     repeated = build_filter(symbols_found_again(docs, width))
-    single = stored(windows_found_once(docs, repeated, width))
-    numbers = single.agg(F.sum(F.size("places") + 3)).first()[0] or 0
+    single = windows_found_once(docs, repeated, width)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,9 +217,7 @@ def without_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Da
                      pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    joined = (texts.withColumn("text_key", F.xxhash64("text"))
-              .join(F.broadcast(single) if numbers <= 4 * BROADCAST_ROWS else single, "text_key", "left")
-              .select("doc_id", "text", "places"))
+    joined = texts.withColumn("text_key", F.xxhash64("text")).join(single, "text_key", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
