@@ -4,9 +4,9 @@ Every word leads one window: itself and the words after it in the same piece of
 where the piece ends. Only these longest windows are counted. The counts of all shorter
 phrases are sums over them, which Spark's ROLLUP takes over ever shorter prefixes.
 
-Padding starts early where a pair of neighbours is too rare for any phrase to hold it. What
-remains of such a window is one word, and most windows are then alike and added up at once.
-A bitmap of bounded size tells which pairs may be frequent, see ``name_filter``.
+Padding starts early where a window is too rare for any phrase to hold it. Most windows are
+then alike, and are added up at once. Bitmaps of bounded size tell which windows of two words
+may be frequent, and of these, which of three; see ``name_filter``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ NO_LANGUAGE = "und"
 # Punctuation and line ends cut a text into pieces. ASCII letters count in lower case.
 PIECE_BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+def ahead(values: np.ndarray, steps: int) -> np.ndarray:
+    """The value ``steps`` places further on, 0 beyond the end."""
+    return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
+
+
 class Windows:
     """The words of some texts: ``vocabulary`` has the distinct ones, ``word`` their places in
     it in text order, ``left`` how many words of its piece follow each one, and ``lang`` the language."""
@@ -59,10 +65,24 @@ class Windows:
         self.hashes = word_hashes(self.vocabulary)
         self.lang_hashes = word_hashes(list(self.langs))
 
-    def pair_names(self) -> np.ndarray:
-        """A name for each word with its language and the next word, also where none follows."""
+    def names(self, size: int) -> np.ndarray:
+        """A name for the language and the ``size`` words from each one on, whether they are in one piece or not."""
         own = self.hashes[self.word]
-        return mix(mix(self.lang_hashes[self.lang] * MIX_A + own) * MIX_A + np.append(own[1:], own[:1]))
+        name = mix(self.lang_hashes[self.lang] * MIX_A + own)
+        for k in range(1, size):
+            name = mix(name * MIX_A + ahead(own, k))
+        return name
+
+    def possible(self, found: np.ndarray, size: int) -> np.ndarray:
+        """Where ``size`` words are in one piece and both windows of one word less are in ``found``."""
+        return found & ahead(found, 1) & (self.left >= size - 1)
+
+    def frequent(self, filters: list[Broadcast]) -> list[np.ndarray]:
+        """Where a window of one word, of two, and so on may be frequent."""
+        found = [np.ones(len(self.word), bool)]
+        for size, names in enumerate(filters, 2):
+            found.append(self.possible(found[-1], size) & may_contain(names.value, self.names(size)))
+        return found
 
 
 def read_windows(part: pa.RecordBatch) -> Windows:
@@ -76,14 +96,16 @@ def add_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], np.diff(np.append(first, len(keys)))
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Names of all pairs of neighbours found at least ``least`` times, as the column ``name``."""
+def frequent_names(texts: DataFrame, shorter: list[Broadcast], least: int) -> DataFrame:
+    """Names of all windows found at least ``least`` times, as the column ``name``. They have one word more
+    than those that the last filter in ``shorter`` is for."""
+    size = len(shorter) + 2
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
-                names = windows.pair_names()[windows.left > 0]
+                names = windows.names(size)[windows.possible(windows.frequent(shorter)[-1], size)]
                 places, uses = add_up(names)
                 yield pa.RecordBatch.from_arrays([pa.array(names[places].view(np.int64)), pa.array(uses, pa.int64())], ["name", "uses"])
 
@@ -91,26 +113,21 @@ def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
             .where(F.col("uses") >= least).select("name"))
 
 
-def ahead(values: np.ndarray, steps: int) -> np.ndarray:
-    """The value ``steps`` places further on, 0 beyond the end."""
-    return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
-
-
 def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, the words word1, word2, ... of each window, padded with empty ones, and its occurrences ``uses``."""
-    frequent = build_filter(frequent_pairs(texts, least))
+    filters: list[Broadcast] = []
+    while len(filters) < longest - 1:
+        filters.append(build_filter(frequent_names(texts, list(filters), least)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
                 word = windows.word + 1
-                pairs = (windows.left > 0) & may_contain(frequent.value, windows.pair_names())
-                columns, key, goes_on = [word], mix(word.astype(np.uint64) * MIX_A + windows.lang.astype(np.uint64)), pairs
-                for k in range(1, longest):
-                    columns.append(np.where(goes_on, ahead(word, k), 0))
-                    key = mix(key * MIX_A + columns[k].astype(np.uint64))
-                    goes_on = goes_on & ahead(pairs, k)
+                columns = [np.where(found, ahead(word, k), 0) for k, found in enumerate(windows.frequent(filters))]
+                key = windows.lang.astype(np.uint64)
+                for column in columns:
+                    key = mix(key * MIX_A + column.astype(np.uint64))
                 places, uses = add_up(key)
                 words = pa.array([b"", *windows.vocabulary], pa.binary()).cast(pa.string())
                 langs = pa.array(list(windows.langs), pa.binary()).cast(pa.string())
