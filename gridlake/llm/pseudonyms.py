@@ -1,6 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Values with a recognised and valid format are replaced by others of the same format: a
+Only values that pass the checks of their format are replaced, so years, decimals, timestamps
+and book numbers stay. All patterns take time in proportion to the text. Values are replaced by others of the same format: a
 keyed Feistel network permutes all values of a format among themselves. Equal values
 therefore get equal pseudonyms in every document, different values never share one, and
 whoever has the key can restore the text. Nothing is looked up or shuffled.
@@ -37,9 +38,9 @@ class Permutation:
         halves = [left, right]
         for step in reversed(range(ROUNDS)) if self.undo else range(ROUNDS):
             own, other = step % 2, 1 - step % 2
-            message = f"{name}:{sizes[0]}:{sizes[1]}:{step}:{halves[other]}".encode()
-            digest = hashlib.blake2b(message, key=self.key, digest_size=64).digest()
-            shift = int.from_bytes(digest, "big")
+            # Hexadecimal, since Python limits the length of decimal numbers in text.
+            message = f"{name}:{sizes[0]:x}:{sizes[1]:x}:{step}:{halves[other]:x}".encode()
+            shift = int.from_bytes(hashlib.shake_256(self.key + message).digest(sizes[own].bit_length() // 8 + 16), "big")
             halves[own] = (halves[own] + (-shift if self.undo else shift)) % sizes[own]
         return halves[0], halves[1]
 
@@ -76,10 +77,12 @@ def check_digit(payload: str) -> int:
     return -(doubled + sum(map(int, payload[-2::-2]))) % 10
 
 
-def account_number(text: str, permute: Permutation) -> str:
-    """Card and account numbers: a valid check digit stays valid, an invalid one invalid."""
-    payload = permute.characters(text[:-1], "account")
-    return payload + str((int(text[-1]) - check_digit(text[:-1]) + check_digit(payload)) % 10)
+def card_number(text: str, permute: Permutation) -> str | None:
+    """Payment card numbers: 14 to 19 digits that start with a bank's digit (2 to 6) and end with the right check digit."""
+    if not (14 <= len(text) <= 19 and text[0] in "23456" and check_digit(text[:-1]) == int(text[-1])):
+        return None
+    payload = text[0] + permute.characters(text[1:-1], "card" + text[0])
+    return payload + str(check_digit(payload))
 
 
 def bank_account(text: str, permute: Permutation) -> str | None:
@@ -102,12 +105,6 @@ def in_groups(replace: Callable[[str, Permutation], str | None]) -> Callable[[st
     return replaced
 
 
-def card_number(text: str, permute: Permutation) -> str | None:
-    """Account numbers of 16 to 19 digits whose check digit is right."""
-    valid = 16 <= len(text) <= 19 and check_digit(text[:-1]) == int(text[-1])
-    return account_number(text, permute) if valid else None
-
-
 def social_number(text: str, permute: Permutation) -> str | None:
     """Nine digits in three groups, of which none is all zeros and the first is in use."""
     valid = lambda n: n // 10**6 not in (0, 666) and n < 900 * 10**6 and n // 10**4 % 100 > 0 and n % 10**4 > 0
@@ -151,7 +148,7 @@ def calendar_date(text: str, permute: Permutation) -> str | None:
 
 
 def hexadecimal_key(text: str, permute: Permutation) -> str:
-    """Access keys and digests of at least 32 hexadecimal digits."""
+    """Access keys and digests of 32 to 512 hexadecimal digits. Longer runs are data, not keys."""
     new = f"{permute.number(int(text, 16), 16 ** len(text), 'key'):0{len(text)}x}"
     return new.upper() if text.isupper() else new
 
@@ -165,24 +162,25 @@ def mail_address(text: str, permute: Permutation) -> str:
 
 
 def phone_number(text: str, permute: Permutation) -> str | None:
-    """Numbers of 8 to 15 digits; a country code stays."""
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    rest = text[len(country):]
+    """Numbers of 8 to 15 digits; a country code or a leading zero stays."""
+    start = re.match(r"\+\d{1,3}(?=\D)|0|", text)[0]
     if not 8 <= sum(c.isdecimal() for c in text) <= 15:
         return None
-    return country + permute.characters(rest, "phone" + country)
+    return start + permute.characters(text[len(start):], "phone" + start)
 
 
 # How a value of each kind is found, and what replaces it. The first kind that fits wins.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "mail": (r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail_address),
+    "mail": (r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", mail_address),
     "date": (r"(?<![\d.-])(?:\d{4}([-./])\d\d\1\d\d|\d\d([-./])\d\d\2\d{4})(?![\d-]|\.\d)", calendar_date),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)", address),
     "bank": (r"\b[A-Z]{2}\d\d[A-Z0-9]{11,30}\b", bank_account),
     "social": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", social_number),
-    "key": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])", hexadecimal_key),
-    "account": (r"(?<!\d)\d(?:\d{11,18})(?!\d)", account_number),
-    "phone": (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)", phone_number),
+    "key": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,512}|[0-9A-F]{32,512})(?![0-9A-Za-z])", hexadecimal_key),
+    "card": (r"(?<!\d)(?<!\d[.,])[2-6]\d{13,18}(?!\d|[.,]\d)", card_number),
+    # With a country code, with an area code in brackets, in groups of 3, 3 and 4 digits, or in groups after a zero.
+    "phone": (r"(?<![\d+])(?<!\d[.,-])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{1,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}|"
+              r"\d{3}([ .-])\d{3}\1\d{4}|0\d{1,4}([ -])\d{3,4}\2\d{3,4})(?![\d-]|\.\d)", phone_number),
 }
 KIND_PATTERNS = {kind: re.compile(pattern, re.ASCII if kind != "mail" else 0) for kind, (pattern, _) in KINDS.items()}
 # Kinds that are also written in groups, with single spaces or hyphens in between. What follows a
@@ -190,8 +188,8 @@ KIND_PATTERNS = {kind: re.compile(pattern, re.ASCII if kind != "mail" else 0) fo
 GROUPED: dict[str, tuple[re.Pattern, Callable[[str, Permutation], str | None]]] = {
     "bank": (re.compile(r"(?<![^\W_])(?=([A-Z]{2}\d\d(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,4})?)(?![^\W_]))", re.ASCII),
              in_groups(bank_account)),
-    "account": (re.compile(r"(?<!\d)(?=((?:\d{4}[ -]){3}\d{4}(?:[ -]\d{1,3})?|\d{6}[ -]\d{10,11})(?!\d))", re.ASCII),
-                in_groups(card_number)),
+    "card": (re.compile(r"(?<!\d)(?=((?:\d{4}[ -]){3}\d{4}(?:[ -]\d{1,3})?|\d{6}[ -]\d{10,11})(?!\d))", re.ASCII),
+             in_groups(card_number)),
 }
 # Characters of the shortest and the longest value in groups.
 SHORTEST_GROUPED, LONGEST_GROUPED = 17, 48

@@ -20,21 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A head may lack its end tag. Then only those of its elements are hidden that hold text, and the body stays.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<head\b(?:(?!<(?:body|head)\b).)*?</head\s*>|<title\b.*?</title\s*>|"
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<head\b(?:(?!<(?:body|head)\b).)*?</head\s*>|<title\b(?:(?!<title\b).)*?</title\s*>|"
                     r"<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 LINE_TAGS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|"
                        r"ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[A-Za-z!][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+TITLE = re.compile(r"<title\b[^<>]*>((?:(?!<title\b).)*?)</title", re.I | re.S)
+ANCHOR = re.compile(r"<a\b[^>]*>", re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 
 RECORD_SCHEMA = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
                  "content_type string, block_digest string, source_digest string, block string, record string")
 
 
+def replace_tags(pattern: re.Pattern, new: str, html: str) -> str:
+    """Replace complete tags. None starts after the last ``>``, where a search would look for their ends again and again."""
+    end = html.rfind(">") + 1
+    return pattern.sub(new, html[:end]) + html[end:]
+
+
+def find_links(html: str) -> list[str]:
+    """Targets of all complete anchors, as written."""
+    tags = ANCHOR.findall(html[:html.rfind(">") + 1])
+    return ["".join(link.groups("")) for link in map(LINK.match, tags) if link]
+
+
 def html_to_text(html: str) -> str:
     """Visible text, with a line for each block element and single spaces inside lines."""
-    text = unescape(TAG.sub("", LINE_TAGS.sub("\n", HIDDEN.sub(" ", html))))
+    text = unescape(replace_tags(TAG, "", replace_tags(LINE_TAGS, "\n", HIDDEN.sub(" ", html))))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -55,7 +68,7 @@ def derive(record_id: str, target_uri: str, date: str, headers: str, payload: st
     fields = [("source-digest", source_digest), ("title", one_line(unescape(title[1])) if title else "")]
     fields += [("source-header", line) for line in map(one_line, headers.split("\n")) if line]
     fields += [("outlink", one_line(link)) for link in dict.fromkeys(
-        join_link(target_uri, unescape("".join(m))) for m in LINK.findall(payload))]
+        join_link(target_uri, unescape(link)) for link in find_links(payload))]
     blocks = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields)),
               ("conversion", "text/plain; charset=utf-8", html_to_text(payload))]
     records = []

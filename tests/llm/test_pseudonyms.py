@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -16,10 +17,12 @@ VALUES = {
     "bank": ["GB82WEST12345698765432", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE89-3704-0044-0532-0130-00"],
     "social": ["123-45-6789"],
     "key": ["b44e15e09fd311c3cf3163b66d5a9875b883d8ce", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"],
-    "account": ["4111111111111111", "9807915762804490", "4111 1111 1111 1111", "4111-1111-1111-1111", "411111 1111111111"],
-    "phone": ["+1 (017) 555-7713", "+49 30 1234567", "020 7946 0958"],
+    "card": ["4111111111111111", "378282246310005", "4111 1111 1111 1111", "4111-1111-1111-1111", "411111 1111111111"],
+    "phone": ["+1 (017) 555-7713", "+49 30 1234567", "020 7946 0958", "(017) 555-7713", "212 555 0187"],
 }
-UNTOUCHED = ["version 2.0", "CC BY-NC 4.0.", "1999", "300.1.2.3", "12 of 40", "1999 2000 2001 2002", "13/13/1990", "02/30/1990", ""]
+UNTOUCHED = ["version 2.0", "CC BY-NC 4.0.", "1999", "300.1.2.3", "12 of 40", "1999 2000 2001 2002", "13/13/1990", "02/30/1990", "",
+             "budgets of 2023 2024", "3.14159265358", "0.4111111111111111", "1700000000000", "9780306406157", "978-0-306-40615-7",
+             "9807915762804490", "4111111111111112", "4111 1111 1111 1112", "12345678", "1999-2000-2001", "f" * 513]
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
@@ -59,7 +62,7 @@ def test_groups_are_the_same_value_and_keep_to_themselves():
     assert change("GB82 WEST 1234 5698 7654 32").replace(" ", "") == change("GB82WEST12345698765432")
     pick = random.Random(5)
     for _ in range(300):
-        payload = f"{pick.randrange(10**14, 10**15)}"
+        payload = f"{pick.randrange(2 * 10**14, 7 * 10**14)}"
         card = payload + str(check_digit(payload))
         card = " ".join(card[k:k + 4] for k in range(0, 16, 4))
         text = f"{pick.choice(['in 2020', 'card', 'DE'])} {card} {pick.choice(['123', '12/25', '2024', 'DE89 3704 0044 0532 0130 00 BIC'])} x"
@@ -79,3 +82,18 @@ def test_table_round_trip(spark):
     restored = pseudonymize(changed, KEY, undo=True).select("doc_id", "text", "lang")
     assert sorted(map(str, restored.collect())) == sorted(map(str, docs.select("doc_id", "text", "lang").collect()))
     assert pseudonymize(docs.limit(0), KEY).collect() == []
+
+
+@pytest.mark.parametrize("unit", ["9f", "0", "a", "7 ", "a.", "1-", "@", "a@", "AB12", "(12) "])
+def test_long_runs_take_time_in_proportion(unit):
+    text = unit * (2_000_000 // len(unit))
+    start = time.monotonic()
+    pseudonymize_text(text + "1@", Permutation(KEY))
+    assert time.monotonic() - start < 60
+
+
+def test_all_of_a_long_key_changes():
+    key = "0123456789abcdef" * 32
+    changed, _ = pseudonymize_text(key, Permutation(KEY))
+    assert sum(a == b for a, b in zip(key, changed)) < 100
+    assert pseudonymize_text(changed, Permutation(KEY, undo=True))[0] == key

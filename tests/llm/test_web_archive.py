@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import gzip
 import re
+import time
 from pathlib import Path
 
-from gridlake.llm.web_archive import derived_records, digest, html_to_text, write_archive
+import pytest
+
+from gridlake.llm.web_archive import derive, derived_records, digest, html_to_text, write_archive
 
 SCHEMA = "record_id string, target_uri string, date string, headers string, payload string, block int"
 PAGE = """<html><head><title>A &amp;
@@ -47,3 +50,12 @@ def test_records_refer_to_their_source(spark, tmp_path):
         at += len(head) + 4 + size + 4
     assert sorted(blocks) == sorted(r.block for r in found)
     assert derived_records(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("unit", ["<title>", "<a ", "<a href=x ", "<head>", "<script>", "<!--", "<p", "</title", " ", "&", "<title>x</titl"])
+def test_unclosed_tags_take_time_in_proportion(unit):
+    html = unit * (1_000_000 // len(unit))
+    start = time.monotonic()
+    derive("<urn:uuid:1>", "http://x.example/", "", "", html)
+    derive("<urn:uuid:1>", "http://x.example/", "", "", html + ">")
+    assert time.monotonic() - start < 60
