@@ -23,6 +23,11 @@ GOLD = "gold"
 REFERENCE = "reference"
 
 
+# How CSV files are read: with a header line, and text in double quotes that may hold line
+# breaks, commas and doubled quotes. A file is then read by one task.
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
+
 def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
@@ -110,7 +115,7 @@ def load_reference_csv(spark: SparkSession, folder: str, names: Sequence[str], d
     schemas = schemas or {}
     reports = []
     for name in names:
-        reader = spark.read.option("header", True)
+        reader = spark.read.options(**CSV_FORMAT)
         if name in schemas:
             reader = reader.schema(schemas[name]).option("enforceSchema", False)
         else:
@@ -128,3 +133,11 @@ def load_reference_csv(spark: SparkSession, folder: str, names: Sequence[str], d
 def reference_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load regions, bidding zones, substations and sites into reference tables."""
     return load_reference_tables(spark, data_dir)
+
+
+def load_lookup_folder(spark: SparkSession, folder: str, database: str = REFERENCE) -> DataFrame:
+    """Load every ``NAME.csv`` of a folder whole into table ``ref_NAME``, with inferred types."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+             .select("path").collect())  # names only; a lookup folder holds a few files
+    names = sorted(r.path.rsplit("/", 1)[1].removesuffix(".csv") for r in files)
+    return load_reference_csv(spark, folder, names, database)

@@ -11,6 +11,8 @@ Each micro-batch (a bounded list of new files) is loaded in ``foreachBatch``:
 * files are grouped by their header (CSV) or schema (Parquet) and each group
   is read with its own column names, so columns bind **by name**: a reordered
   header cannot swap values, and a new column widens the table;
+* CSV text keeps its quotes, commas and line breaks; of a line with too many or
+  too few fields, the whole record also goes to ``_rescued_data``;
 * declared columns are cast with ``try_cast``; a value that does not fit keeps
   its text in ``_rescued_data`` (a JSON object) and the typed column is NULL;
 * the batch is written to its own ``batch_id=N`` folder with overwrite, so a
@@ -32,10 +34,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlake.session import storage_root
 from gridlake.sources import raw
-from gridlake.sources.tables import BRONZE, ensure_database, is_missing, qualified
+from gridlake.sources.tables import BRONZE, CSV_FORMAT, ensure_database, is_missing, qualified
 
 RESCUED = "_rescued_data"
 BATCH_COLUMN = "batch_id"
+SOURCE_FILE, INGEST_RUN = "source_file", "ingest_run"
+MALFORMED = "__malformed"
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Feed -> (declared schema, bronze table name).
@@ -97,25 +101,29 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _read_group(spark: SparkSession, paths: Sequence[str], fmt: str, columns: Sequence[str]) -> DataFrame:
-    if fmt == "csv":
-        text_schema = StructType([StructField(c, StringType(), True) for c in columns])
-        return (spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
-                .option("multiLine", False).csv(list(paths)))
-    return spark.read.parquet(*paths)
+    if fmt != "csv":
+        return spark.read.parquet(*paths)
+    text_schema = StructType([StructField(c, StringType(), True) for c in [*columns, MALFORMED]])
+    rows = (spark.read.schema(text_schema).options(**CSV_FORMAT).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False).csv(list(paths)))
+    record = F.when(F.col(MALFORMED).isNotNull(), F.to_json(F.create_map(F.lit("record"), F.col(MALFORMED))))
+    return rows.withColumn(RESCUED, F.coalesce(record, F.col(RESCUED)) if RESCUED in columns else record).drop(MALFORMED)
 
 
 def _columns_of(spark: SparkSession, path: str, fmt: str) -> tuple[str, ...]:
     if fmt == "csv":
-        # Header only: without schema inference Spark reads the first line.
-        return tuple(spark.read.option("header", True).csv(path).columns)
+        # Header only: without schema inference Spark reads the first record.
+        return tuple(spark.read.options(**CSV_FORMAT).csv(path).columns)
     return tuple(spark.read.parquet(path).columns)
 
 
 HEADER_READERS = 16
 
 
-def load_files(spark: SparkSession, paths: Sequence[str], schema: StructType, fmt: str) -> DataFrame | None:
-    """Read a bounded list of new files, binding columns by name.
+def load_files(spark: SparkSession, paths: Sequence[str], schema: StructType, fmt: str,
+               trace: bool = False) -> DataFrame | None:
+    """Read a bounded list of new files, binding columns by name. With ``trace``,
+    each row carries the path of its file in ``source_file``.
 
     Each file's header (or Parquet schema) is a tiny read; they are issued
     concurrently so a batch of many small files does not wait on them in turn."""
@@ -126,7 +134,10 @@ def load_files(spark: SparkSession, paths: Sequence[str], schema: StructType, fm
         groups.setdefault(columns, []).append(p)
     out = None
     for columns, group in groups.items():
-        part = align_to_schema(_read_group(spark, group, fmt, columns), schema)
+        rows = _read_group(spark, group, fmt, columns)
+        if trace:
+            rows = rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+        part = align_to_schema(rows, schema)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -151,7 +162,7 @@ def infer_schema(spark: SparkSession, paths: Sequence[str], fmt: str) -> StructT
 def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
                 schema: StructType | None = None, fmt: str = "csv", file_glob: str | None = None,
                 table_name: str | None = None, database: str | None = BRONZE,
-                max_files_per_batch: int = 1000) -> DataFrame:
+                max_files_per_batch: int = 1000, run: int | None = None) -> DataFrame:
     """Append every not-yet-ingested file of ``landing_dir`` to the bronze table
     at ``table_path``, then stop; return the stored table.
 
@@ -161,7 +172,10 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
 
     ``checkpoint_path`` must be on storage that survives the job (the shared
     checkpoint folder on a cluster); it is what makes a rerun add only unseen
-    files and a replayed batch overwrite rather than duplicate."""
+    files and a replayed batch overwrite rather than duplicate.
+
+    With a number for this ``run``, each row also carries it as ``ingest_run``, and its
+    file as ``source_file``."""
     glob = file_glob or ("*.csv" if fmt == "csv" else "*.parquet")
     earlier = recorded_schema(spark, checkpoint_path)
     if schema and earlier:
@@ -176,11 +190,14 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
         if known["schema"] is None:
             known["schema"] = infer_schema(spark, paths, fmt)
             record_schema(spark, known["schema"], checkpoint_path)
-        rows = load_files(spark, paths, known["schema"], fmt)
+        rows = load_files(spark, paths, known["schema"], fmt, trace=run is not None)
+        if run is not None:
+            rows = rows.withColumn(INGEST_RUN, F.lit(run))
         rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     discovery = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                  .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_batch)
+                 .option("recursiveFileLookup", True)
                  .load(landing_dir).select("path"))
     query = (discovery.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
