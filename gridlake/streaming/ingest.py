@@ -244,8 +244,11 @@ def register_table(spark: SparkSession, name: str, table_path: str, database: st
     ensure_database(spark, database)
     full = qualified(name, database)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full.replace("`", ""), path=table_path, source="parquet",
-                              **{"mergeSchema": "true"})
+    plain = full.replace("`", "")
+    spark.catalog.createTable(plain, path=table_path, source="parquet", **{"mergeSchema": "true"})
+    if any(c.isPartition for c in spark.catalog.listColumns(plain)):
+        # The catalog starts without partitions, and the table would look empty.
+        spark.catalog.recoverPartitions(plain)
 
 
 def feed_locations(spark: SparkSession, feed: str, source: str) -> tuple[str, str]:

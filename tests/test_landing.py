@@ -44,9 +44,9 @@ def test_three_runs_over_growing_folders(spark, tmp_path, dataset):
     report = delivered_files(spark, land).collect()
     assert {r.run for r in report} == {1, 2} and len({r.source_file for r in report}) == len(report)
     assert all((r.source_file.split("day=")[1] < "2024-02-01") == (r.run == 1) for r in report)
-    for feed, (schema, _) in FEEDS.items():
+    for feed, (schema, table) in FEEDS.items():
         delivered = load_as_delivered(spark, data_dir, feed).drop("_rescued_data")
         stored = read_bronze(spark, feed_locations(spark, feed, f"{land}/{feed}")[0], schema).select(delivered.columns)
         same = lambda df: df.fillna("").groupBy(*df.columns).count()
         assert same(stored).exceptAll(same(delivered)).isEmpty() and same(delivered).exceptAll(same(stored)).isEmpty()
-        assert sum(r.rows_added for r in report if r.table_name == feed) == delivered.count()
+        assert sum(r.rows_added for r in report if r.table_name == feed) == delivered.count() == spark.table(f"bronze.{table}").count()
