@@ -4,9 +4,9 @@ Every word leads one window: itself and the words after it in the same piece of
 where the piece ends. Only these longest windows are counted. The counts of all shorter
 phrases are sums over them, which Spark's ROLLUP takes over ever shorter prefixes.
 
-Padding starts early where a window is too rare for any phrase to hold it. Most windows are
-then alike, and are added up at once. Bitmaps of bounded size tell which windows of two words
-may be frequent, and of these, which of three; see ``name_filter``.
+Padding starts early where two neighbours are too rare for any phrase to hold them. Most windows
+are then alike, and are added up at once. A bitmap of bounded size tells which pairs may be
+frequent, see ``name_filter``. Once windows are counted, rare last words give way to padding too.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import bounded_chunks
 from gridlake.llm.name_filter import build_filter, may_contain
 from gridlake.llm.storage import stored
-from gridlake.llm.terms import MIX_A, mix, word_hashes
+from gridlake.llm.terms import MIX_A, mix, sorted_distinct, word_hashes
 
 # Words of the longest phrases, occurrences that a phrase needs, and phrases reported per language.
 LONGEST = 3
@@ -33,6 +32,8 @@ REPORTED = 2000
 ABSORBED_PERCENT = 50
 SCORE_SCALE = 1_000_000
 NO_LANGUAGE = "und"
+# Parts of a language whose phrases are ranked apart first.
+RANKED_PARTS = 64
 
 # Punctuation and line ends cut a text into pieces. ASCII letters count in lower case.
 PIECE_BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -65,49 +66,36 @@ class Windows:
         self.hashes = word_hashes(self.vocabulary)
         self.lang_hashes = word_hashes(list(self.langs))
 
-    def names(self, size: int) -> np.ndarray:
-        """A name for the language and the ``size`` words from each one on, whether they are in one piece or not."""
+    def pair_names(self) -> np.ndarray:
+        """A name for the language, each word and the next one, whether they are in one piece or not."""
         own = self.hashes[self.word]
-        name = mix(self.lang_hashes[self.lang] * MIX_A + own)
-        for k in range(1, size):
-            name = mix(name * MIX_A + ahead(own, k))
-        return name
+        return mix(mix(self.lang_hashes[self.lang] * MIX_A + own) * MIX_A + ahead(own, 1))
 
-    def possible(self, found: np.ndarray, size: int) -> np.ndarray:
-        """Where ``size`` words are in one piece and both windows of one word less are in ``found``."""
-        return found & ahead(found, 1) & (self.left >= size - 1)
-
-    def frequent(self, filters: list[Broadcast]) -> list[np.ndarray]:
-        """Where a window of one word, of two, and so on may be frequent."""
-        found = [np.ones(len(self.word), bool)]
-        for size, names in enumerate(filters, 2):
-            found.append(self.possible(found[-1], size) & may_contain(names.value, self.names(size)))
-        return found
+    def codes(self, longest: int, frequent: np.ndarray) -> list[np.ndarray]:
+        """For each word of the windows, its place in the vocabulary from 1 on, or 0 for padding."""
+        pairs = (self.left > 0) & may_contain(frequent, self.pair_names())
+        columns, goes_on = [self.word + 1], pairs
+        for k in range(1, longest):
+            columns.append(np.where(goes_on, ahead(columns[0], k), 0))
+            goes_on = goes_on & ahead(pairs, k)
+        return columns
 
 
 def read_windows(part: pa.RecordBatch) -> Windows:
     return Windows(part.column(0).cast(pa.binary()).to_pylist(), part.column(1).cast(pa.binary()).to_pylist())
 
 
-def add_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, and how often the key occurs."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
-    return order[first], np.diff(np.append(first, len(keys)))
-
-
-def frequent_names(texts: DataFrame, shorter: list[Broadcast], least: int) -> DataFrame:
-    """Names of all windows found at least ``least`` times, as the column ``name``. They have one word more
-    than those that the last filter in ``shorter`` is for."""
-    size = len(shorter) + 2
+def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
+    """Names of all pairs of neighbours found at least ``least`` times, as the column ``name``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
-                names = windows.names(size)[windows.possible(windows.frequent(shorter)[-1], size)]
-                places, uses = add_up(names)
-                yield pa.RecordBatch.from_arrays([pa.array(names[places].view(np.int64)), pa.array(uses, pa.int64())], ["name", "uses"])
+                names = np.sort(windows.pair_names()[windows.left > 0])
+                distinct = sorted_distinct(names)
+                uses = np.diff(np.append(np.searchsorted(names, distinct), len(names)))
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(uses, pa.int64())], ["name", "uses"])
 
     return (texts.mapInArrow(read, "name long, uses long").groupBy("name").agg(F.sum("uses").alias("uses"))
             .where(F.col("uses") >= least).select("name"))
@@ -115,20 +103,19 @@ def frequent_names(texts: DataFrame, shorter: list[Broadcast], least: int) -> Da
 
 def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, the words word1, word2, ... of each window, padded with empty ones, and its occurrences ``uses``."""
-    filters: list[Broadcast] = []
-    while len(filters) < longest - 1:
-        filters.append(build_filter(frequent_names(texts, list(filters), least)))
+    frequent = build_filter(frequent_pairs(texts, least))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
-                word = windows.word + 1
-                columns = [np.where(found, ahead(word, k), 0) for k, found in enumerate(windows.frequent(filters))]
+                columns = windows.codes(longest, frequent.value)
                 key = windows.lang.astype(np.uint64)
                 for column in columns:
                     key = mix(key * MIX_A + column.astype(np.uint64))
-                places, uses = add_up(key)
+                order = np.argsort(key)
+                first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])) if len(key) else order
+                places, uses = order[first], np.diff(np.append(first, len(key)))
                 words = pa.array([b"", *windows.vocabulary], pa.binary()).cast(pa.string())
                 langs = pa.array(list(windows.langs), pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
@@ -136,7 +123,9 @@ def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
                      pa.array(uses, pa.int64())], names)
 
     names = ["lang", *word_columns(longest), "uses"]
-    return texts.mapInArrow(read, ", ".join(f"{name} string" for name in names[:-1]) + ", uses long")
+    counted = (texts.mapInArrow(read, ", ".join(f"{name} string" for name in names[:-1]) + ", uses long")
+               .groupBy(*names[:-1]).agg(F.sum("uses").alias("uses")))
+    return counted.withColumn(names[-2], F.when(F.col("uses") >= least, F.col(names[-2])).otherwise("")) if longest > 1 else counted
 
 
 def word_columns(longest: int) -> list[str]:
@@ -196,8 +185,11 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     kept = (weakest_cuts(counts).join(absorbed_phrases(counts), ["lang", "words"], "left")
             .where(f"longer IS NULL OR 100 * longer < {ABSORBED_PERCENT} * a")
             .withColumn("phrase", F.array_join("words", " ")))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    first = kept.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= reported)
+    best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The first of each part of a language, then the first of these: no task ranks a whole language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    first = (kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best))).where(F.col("rank") <= reported)
+             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= reported))
     totals = counts.where("size(words) = 0").select("lang", F.col("f").alias("n"))
     return first.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
