@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.functions import rules
 from gridlake.functions.columns import utc_hour_start
-from gridlake.operators import arbitrage, grid_state, reliability
-from gridlake.operators.assets import clean_substations
+from gridlake.functions.lineage import materialize
+from gridlake.operators import arbitrage, forecasts, grid_state, reliability
+from gridlake.operators.assets import add_classes, clean_substations
 from gridlake.plans import layers
 from gridlake.plans.telemetry import unique_readings
 from gridlake.sources import raw
@@ -51,3 +53,15 @@ def pair_hours(prices: DataFrame, weather: DataFrame, slices: int = HOUR_SLICES)
 def price_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each cleaned price with every city's weather observation of the same hour."""
     return pair_hours(layers.cleaned_prices(spark, data_dir), layers.cleaned_weather(spark, data_dir))
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly prices of its last week, with the forecast made the day before."""
+    return forecasts.forecast_prices(materialize(layers.cleaned_prices(spark, data_dir).select("market_zone", "region", "timestamp", "price_eur_mwh")))
+
+
+def substation_failure_risk(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-18") -> DataFrame:
+    """Each substation's risk of an incident in the two weeks from ``cutoff`` on."""
+    assets = add_classes(clean_substations(raw.load(spark, data_dir, "substations")), rules.DEFAULT_AS_OF_YEAR)
+    incidents = materialize(layers.cleaned_events(spark, data_dir).select("substation_id", "timestamp"))
+    return forecasts.failure_risk(incidents, assets, cutoff)
