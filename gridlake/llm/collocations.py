@@ -4,9 +4,9 @@ Every word leads one window: itself and the words after it in the same piece of
 where the piece ends. Only these longest windows are counted. The counts of all shorter
 phrases are sums over them, which Spark's ROLLUP takes over ever shorter prefixes.
 
-Padding starts early where two neighbours are too rare for any phrase to hold them. Most windows
-are then alike, and are added up at once. A bitmap of bounded size tells which pairs may be
-frequent, see ``name_filter``. Once windows are counted, rare last words give way to padding too.
+Padding starts early where a window is too rare for any phrase to hold it. Most windows are
+then alike, and are added up at once. Bitmaps of bounded size tell which windows of two words
+may be frequent, and of these, which of three; see ``name_filter``.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import bounded_chunks
 from gridlake.llm.name_filter import build_filter, may_contain
 from gridlake.llm.storage import stored
-from gridlake.llm.terms import MIX_A, mix, sorted_distinct, word_hashes
+from gridlake.llm.terms import MIX_A, mix, sorted_distinct, span_hashes, word_hashes
 
 # Words of the longest phrases, occurrences that a phrase needs, and phrases reported per language.
 LONGEST = 3
@@ -35,8 +36,11 @@ NO_LANGUAGE = "und"
 # Parts of a language whose phrases are ranked apart first.
 RANKED_PARTS = 64
 
-# Punctuation and line ends cut a text into pieces. ASCII letters count in lower case.
-PIECE_BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Punctuation and line ends cut a text into pieces. They become a byte that UTF-8 text never has.
+# ASCII letters count in lower case.
+PIECE_END = b"\xff"
+PIECE_BYTES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+
 
 def ahead(values: np.ndarray, steps: int) -> np.ndarray:
     """The value ``steps`` places further on, 0 beyond the end."""
@@ -44,55 +48,65 @@ def ahead(values: np.ndarray, steps: int) -> np.ndarray:
 
 
 class Windows:
-    """The words of some texts: ``vocabulary`` has the distinct ones, ``word`` their places in
-    it in text order, ``left`` how many words of its piece follow each one, and ``lang`` the language."""
+    """The words of some texts, language by language: their ``hashes``, ``left`` (how many words of its piece
+    follow each one) and ``lang``, the place of the language in ``langs``."""
 
     def __init__(self, texts: list[bytes | None], langs: list[bytes]):
-        numbers: defaultdict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        words, sizes, counts = [], [], []
-        for text in texts:
-            pieces = [piece.split() for piece in (text or b"").translate(PIECE_BYTES).split(b"\n")]
-            lengths = [len(piece) for piece in pieces]
-            sizes += lengths
-            counts.append(sum(lengths))
-            for piece in pieces:
-                words += map(numbers.__getitem__, piece)
-        self.word = np.array(words, np.int64)
-        self.left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words)) - 1
-        self.vocabulary = list(numbers)
-        self.langs, codes = np.unique(np.array(langs, object), return_inverse=True) if langs else ([], np.empty(0, np.int64))
-        self.lang = np.repeat(codes, counts)
-        self.hashes = word_hashes(self.vocabulary)
-        self.lang_hashes = word_hashes(list(self.langs))
-
-    def pair_names(self) -> np.ndarray:
-        """A name for the language, each word and the next one, whether they are in one piece or not."""
-        own = self.hashes[self.word]
-        return mix(mix(self.lang_hashes[self.lang] * MIX_A + own) * MIX_A + ahead(own, 1))
-
-    def codes(self, longest: int, frequent: np.ndarray) -> list[np.ndarray]:
-        """For each word of the windows, its place in the vocabulary from 1 on, or 0 for padding."""
-        pairs = (self.left > 0) & may_contain(frequent, self.pair_names())
-        columns, goes_on = [self.word + 1], pairs
-        for k in range(1, longest):
-            columns.append(np.where(goes_on, ahead(columns[0], k), 0))
-            goes_on = goes_on & ahead(pairs, k)
-        return columns
+        by_lang: defaultdict[bytes, list[bytes]] = defaultdict(list)
+        for text, lang in zip(texts, langs):
+            by_lang[lang].append(text or b"")
+        groups = [PIECE_END.join([*group, b""]) for group in by_lang.values()]
+        self.text = b"".join(groups).translate(PIECE_BYTES)
+        data = np.frombuffer(self.text, np.uint8)
+        between = np.concatenate([[True], (data == 32) | (data == 9) | (data == 255), [True]])
+        edges = np.flatnonzero(between[1:] != between[:-1])
+        self.starts, self.ends = edges[::2], edges[1::2]
+        piece = np.searchsorted(np.flatnonzero(data == 255), self.starts)
+        self.left = np.searchsorted(piece, piece, "right") - np.arange(len(piece)) - 1
+        self.langs = list(by_lang)
+        self.lang = np.searchsorted(np.cumsum([len(group) for group in groups]), self.starts, "right")
+        self.hashes, self.lang_hashes = span_hashes(data, self.starts, self.ends), word_hashes(self.langs)
+
+    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
+        """The distinct words, and the place of each word among them."""
+        _, first, places = np.unique(self.hashes, return_index=True, return_inverse=True)
+        return [self.text[a:b] for a, b in zip(self.starts[first].tolist(), self.ends[first].tolist())], places
+
+    def names(self, size: int) -> np.ndarray:
+        """A name for the language and the ``size`` words from each one on, whether they are in one piece or not."""
+        name = mix(self.lang_hashes[self.lang] * MIX_A + self.hashes)
+        for k in range(1, size):
+            name = mix(name * MIX_A + ahead(self.hashes, k))
+        return name
+
+    def possible(self, found: np.ndarray, size: int) -> np.ndarray:
+        """Where ``size`` words are in one piece and both windows of one word less are in ``found``."""
+        return found & ahead(found, 1) & (self.left >= size - 1)
+
+    def frequent(self, filters: list[Broadcast]) -> list[np.ndarray]:
+        """Where a window of one word, of two, and so on may be frequent."""
+        found = [np.ones(len(self.hashes), bool)]
+        for size, names in enumerate(filters, 2):
+            possible = self.possible(found[-1], size)
+            possible[possible] = may_contain(names.value, self.names(size)[possible])
+            found.append(possible)
+        return found
 
 
 def read_windows(part: pa.RecordBatch) -> Windows:
     return Windows(part.column(0).cast(pa.binary()).to_pylist(), part.column(1).cast(pa.binary()).to_pylist())
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Names of all pairs of neighbours found at least ``least`` times, as the column ``name``."""
+def frequent_names(texts: DataFrame, shorter: list[Broadcast], least: int) -> DataFrame:
+    """Names of all windows found at least ``least`` times, as the column ``name``. They have one word more
+    than those that the last filter in ``shorter`` is for."""
+    size = len(shorter) + 2
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
-                names = np.sort(windows.pair_names()[windows.left > 0])
+                names = np.sort(windows.names(size)[windows.possible(windows.frequent(shorter)[-1], size)])
                 distinct = sorted_distinct(names)
                 uses = np.diff(np.append(np.searchsorted(names, distinct), len(names)))
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(uses, pa.int64())], ["name", "uses"])
@@ -103,29 +117,31 @@ def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
 
 def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, the words word1, word2, ... of each window, padded with empty ones, and its occurrences ``uses``."""
-    frequent = build_filter(frequent_pairs(texts, least))
+    filters: list[Broadcast] = []
+    while len(filters) < longest - 1:
+        filters.append(build_filter(frequent_names(texts, list(filters), least)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_chunks(batch):
                 windows = read_windows(part)
-                columns = windows.codes(longest, frequent.value)
+                vocabulary, word = windows.vocabulary()
+                columns = [np.where(found, ahead(word + 1, k), 0) for k, found in enumerate(windows.frequent(filters))]
                 key = windows.lang.astype(np.uint64)
                 for column in columns:
                     key = mix(key * MIX_A + column.astype(np.uint64))
                 order = np.argsort(key)
                 first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])) if len(key) else order
                 places, uses = order[first], np.diff(np.append(first, len(key)))
-                words = pa.array([b"", *windows.vocabulary], pa.binary()).cast(pa.string())
-                langs = pa.array(list(windows.langs), pa.binary()).cast(pa.string())
+                words = pa.array([b"", *vocabulary], pa.binary()).cast(pa.string())
+                langs = pa.array(windows.langs, pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [langs.take(pa.array(windows.lang[places])), *(words.take(pa.array(c[places])) for c in columns),
                      pa.array(uses, pa.int64())], names)
 
     names = ["lang", *word_columns(longest), "uses"]
-    counted = (texts.mapInArrow(read, ", ".join(f"{name} string" for name in names[:-1]) + ", uses long")
-               .groupBy(*names[:-1]).agg(F.sum("uses").alias("uses")))
-    return counted.withColumn(names[-2], F.when(F.col("uses") >= least, F.col(names[-2])).otherwise("")) if longest > 1 else counted
+    return (texts.mapInArrow(read, ", ".join(f"{name} string" for name in names[:-1]) + ", uses long")
+            .groupBy(*names[:-1]).agg(F.sum("uses").alias("uses")))
 
 
 def word_columns(longest: int) -> list[str]:

@@ -38,3 +38,28 @@ def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = mix(total + hashes[k:k + count])
     return total
+
+
+# Bytes that ``span_hashes`` turns into numbers at once.
+SPAN_BYTES = 1_000_000
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of bytes, taken from running sums over all of them.
+
+    For millions of short words, this is several times as fast as hashing one after the other.
+    Stretches are in order and don't overlap."""
+    factor, inverse = int(MIX_A), pow(int(MIX_A), -1, 2 ** 64)
+    values = mix(np.arange(1, 257, dtype=np.uint64))
+    result, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        base = starts[at]
+        end = max(at + 1, int(np.searchsorted(ends, base + SPAN_BYTES, "right")))
+        size = int(ends[end - 1] - base)
+        powers = np.cumprod(np.full(size, factor, np.uint64))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data[base:base + size]] * powers)])
+        first, last = starts[at:end] - base, ends[at:end] - base
+        back = np.cumprod(np.full(size, inverse, np.uint64))[first]
+        result[at:end] = mix((sums[last] - sums[first]) * back + (last - first).astype(np.uint64))
+        at = end
+    return result

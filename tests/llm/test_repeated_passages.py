@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridlake.llm import batches, name_filter
+from gridlake.llm import batches, name_filter, terms
 from gridlake.llm.repeated_passages import read_words, window_hashes, without_repeated_passages
 
 
@@ -71,3 +71,12 @@ def test_chunks_hold_all_rows_in_order(monkeypatch):
     parts = [c.column(0).to_pylist() for c in batches.bounded_chunks(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]))]
     assert sum(parts, []) == texts
     assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 10 for part in parts)
+
+
+def test_hashes_of_stretches_tell_words_apart(monkeypatch):
+    monkeypatch.setattr(terms, "SPAN_BYTES", 50)
+    words = [f"{a}{b}" for a in ["", "a", "b", "ab", "é", "x" * 70] for b in range(300)] * 2
+    ends = np.cumsum([len(w.encode()) + 1 for w in words]) - 1
+    starts = np.append(0, ends[:-1] + 1)
+    hashes = terms.span_hashes(np.frombuffer(" ".join(words).encode(), np.uint8), starts, ends)
+    assert (hashes[:len(words) // 2] == hashes[len(words) // 2:]).all() and len(set(hashes.tolist())) == len(set(words))
