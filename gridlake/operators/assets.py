@@ -62,13 +62,13 @@ def add_classes(df: DataFrame, as_of_year: int) -> DataFrame:
 
 
 def add_region_details(df: DataFrame, regions: DataFrame) -> DataFrame:
-    """Left join to the region lookup. The lookup is a fixed-size dimension
-    (one row per region code), so it is broadcast."""
+    """Left join to the region lookup (one row per region code), which adaptive
+    execution broadcasts where it is small."""
     reg = regions.select(
         F.col("region_code").alias("__region_code"), F.col("region_name"),
         F.col("country").alias("__country"), F.col("population").alias("region_population"),
         F.col("area_km2").alias("region_area_km2"))
-    joined = df.join(F.broadcast(reg), df["region_code"] == reg["__region_code"], "left")
+    joined = df.join(reg, df["region_code"] == reg["__region_code"], "left")
     fallback = first_match([(F.col("country_code") == code, name) for code, name in rules.COUNTRY_NAMES],
                            F.lit(None).cast("string"))
     return joined.withColumn("country_name", F.coalesce(F.col("__country"), fallback)) \
