@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridlake.functions import rules
 from gridlake.functions.columns import utc_hour_start
 from gridlake.functions.lineage import materialize
-from gridlake.operators import arbitrage, forecasts, grid_state, reliability
+from gridlake.operators import arbitrage, availability, capacity, forecasts, grid_state, reliability
+from gridlake.operators import trading_hours as trading
 from gridlake.operators.assets import add_classes, clean_substations
 from gridlake.plans import layers
 from gridlake.plans.telemetry import unique_readings
@@ -65,3 +66,20 @@ def substation_failure_risk(spark: SparkSession, data_dir: str, cutoff: str = "2
     assets = add_classes(clean_substations(raw.load(spark, data_dir, "substations")), rules.DEFAULT_AS_OF_YEAR)
     incidents = materialize(layers.cleaned_events(spark, data_dir).select("substation_id", "timestamp"))
     return forecasts.failure_risk(incidents, assets, cutoff)
+
+
+def trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local hours at which each listed bidding zone is cheapest and dearest."""
+    return trading.trading_hours(layers.cleaned_prices(spark, data_dir), raw.load_as_delivered(spark, data_dir, "market_zones"))
+
+
+def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak load of each metered substation against its capacity."""
+    return capacity.capacity_headroom(raw.load_as_delivered(spark, data_dir, "substation_load"),
+                                      clean_substations(raw.load(spark, data_dir, "substations")))
+
+
+def substation_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month in which every substation was in service."""
+    interruptions = reliability.supply_interruptions(layers.cleaned_events(spark, data_dir))
+    return availability.substation_availability(interruptions, materialize(clean_substations(raw.load(spark, data_dir, "substations"))))

@@ -67,6 +67,12 @@ def table_overwrite(df: DataFrame, name: str, database: str | None = None,
     return spark.table(qualified(name, database))
 
 
+def table_folder(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The folder that holds a table's current build."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name, database)}")
+    return details.where("col_name = 'Location'").first().data_type
+
+
 def view_publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a DataFrame as a (session) view for SQL users and return it."""
     df.createOrReplaceTempView(name)
@@ -82,19 +88,21 @@ def sql_view_publish(spark: SparkSession, name: str, query: str, database: str |
 
 REFERENCE_TABLES = [("grid_regions", "ref_regions"), ("market_zones", "ref_market_zones"),
                     ("substations", "ref_substations"), ("substation_sites", "ref_sites")]
+EQUIPMENT_TABLES = [("equipment_types", "ref_equipment_types"), ("facility_types", "ref_facility_types")]
 
 LOAD_REPORT = StructType([StructField("table_name", StringType()), StructField("row_count", LongType()),
                           StructField("column_count", IntegerType())])
 
 
-def load_reference_tables(spark: SparkSession, data_dir: str, database: str = REFERENCE) -> DataFrame:
+def load_reference_tables(spark: SparkSession, data_dir: str, database: str = REFERENCE,
+                          tables: Sequence[tuple[str, str]] = REFERENCE_TABLES) -> DataFrame:
     """Copy the lookup tables whole into the reference schema, replacing earlier
     content, and report rows and columns written for each.
 
     Each copy is an untouched multiset of the input (repeated rows kept). The
     report counts the stored tables, one small aggregate per table."""
     reports = []
-    for source, target in REFERENCE_TABLES:
+    for source, target in tables:
         stored = table_overwrite(raw.load_as_delivered(spark, data_dir, source), target, database)
         reports.append(stored.groupBy().count()
                        .selectExpr(f"'{target}' AS table_name", "count AS row_count",
@@ -135,6 +143,11 @@ def reference_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reference_tables(spark, data_dir)
 
 
+def equipment_facility_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the types of equipment and of facilities into reference tables."""
+    return load_reference_tables(spark, data_dir, tables=EQUIPMENT_TABLES)
+
+
 def load_lookup_folder(spark: SparkSession, folder: str, database: str = REFERENCE) -> DataFrame:
     """Load every ``NAME.csv`` of a folder whole into table ``ref_NAME``, with inferred types."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
