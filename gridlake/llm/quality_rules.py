@@ -63,17 +63,20 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def judge_hosts(measured: DataFrame, host: str) -> DataFrame:
     """Per host: documents, failures, the shrunk failure rate and the verdict ``host_kept``.
 
-    The prior has the mean and the spread of the hosts' own rates (method of moments). With
-    one host, or equal rates, it outweighs every host, and all get the mean."""
+    The prior has the mean of the hosts' own rates, and their spread beyond what chance alone
+    gives hosts of these sizes (method of moments). Without such a spread, as with one host or
+    with one document for each, it outweighs every host, and all get the mean."""
     poor = (F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
             | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines")))
     hosts = stored(measured.groupBy(F.col(host).alias("host"))
                    .agg(F.count("*").alias("n_docs"), F.sum(poor.cast("long")).alias("n_failed"))
                    .withColumn("rate", F.col("n_failed") / F.col("n_docs")))
-    mean = hosts.agg(F.avg("rate")).scalar()
-    spread = hosts.agg(F.greatest(F.coalesce(F.var_samp("rate"), F.lit(0.0)), F.lit(1e-9))).scalar()
-    return (hosts.withColumn("_mean", mean).withColumn("_spread", spread)
-            .withColumn("_weight", F.greatest(F.col("_mean") * (1 - F.col("_mean")) / F.col("_spread") - 1, F.lit(1.0)))
+    # Of a host's variance, chance alone explains 1 / n_docs; the rest is the likeness of its documents.
+    chance = F.avg(1 / F.col("n_docs"))
+    explained = F.try_divide(F.var_samp("rate"), F.avg("rate") * (1 - F.avg("rate")))
+    likeness = hosts.agg(F.greatest(F.coalesce(F.try_divide(explained - chance, 1 - chance), F.lit(0.0)), F.lit(1e-9))).scalar()
+    return (hosts.withColumn("_mean", hosts.agg(F.avg("rate")).scalar())
+            .withColumn("_weight", F.greatest(1 / likeness - 1, F.lit(1.0)))
             .withColumn("shrunk_rate", (F.col("n_failed") + F.col("_mean") * F.col("_weight"))
                         / (F.col("n_docs") + F.col("_weight")))
             .select("host", "n_docs", "n_failed", "shrunk_rate",

@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 
-from gridlake.llm.license_scan import STATEMENT, TEMPLATES, match_statements, scan_licenses
+from gridlake.llm.license_scan import STATEMENT, TELLING, TEMPLATES, match_statements, scan_licenses
 
 
 def test_cosines_equal_plain_python(spark):
@@ -14,15 +14,14 @@ def test_cosines_equal_plain_python(spark):
                   "Copyright 2020 by nobody. All rights reserved.", "no license", "License License LICENSE", "permits é", "?"]
     rows = spark.createDataFrame(list(enumerate(statements)), "id long, statement string")
     terms = [Counter(re.findall(r"\w+", s.lower())) for s in statements + [t for _, t in TEMPLATES]]
-    terms = [t for t in terms if t]
-    df = Counter(w for t in terms for w in t)
-    vectors = [{w: n * (math.log((1 + len(terms)) / (1 + df[w])) + 1) for w, n in t.items()} for t in terms]
+    df = Counter(w for t in terms[-len(TEMPLATES):] for w in t)
+    vectors = [{w: n * (math.log((1 + len(TEMPLATES)) / (1 + df[w])) + 1) for w, n in t.items()} for t in terms]
     norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
     expected = {}
     for k in range(len(statements) - 1):
         cosines = [(sum(x * t.get(w, 0) for w, x in vectors[k].items()) / norm(vectors[k]) / norm(t), name)
-                   for t, (name, _) in zip(vectors[-len(TEMPLATES):], TEMPLATES)]
-        best = min((-round(c, 9), name) for c, name in cosines)
+                   for t, (name, _) in zip(vectors[-len(TEMPLATES):], TEMPLATES) if set(TELLING[name]) & set(t) & set(vectors[k])]
+        best = min(((-round(c, 9), name) for c, name in cosines), default=(0, None))
         if -best[0] >= 0.6:
             expected[k] = (best[1], -best[0])
     found = {r.id: (r.license, round(r.cosine, 9)) for r in match_statements(rows).collect()}
@@ -68,3 +67,19 @@ def test_notices_are_found_across_lines_and_inside_them(spark):
     }
     files = spark.createDataFrame([(f"{name}/x", text) for name, text in texts.items()], "path string, text string")
     assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{name}/x": name for name in texts}
+
+
+def test_usual_ways_to_name_a_license(spark):
+    header = ("This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as\n"
+              " * published by the Free Software Foundation; either version {} of\n * the License, or (at your option) any later version.")
+    named = {
+        header.format(2): "GPL-2.0", header.format(3): "GPL-3.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "This page is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "under the terms of the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "GNU General Public License version 2": "GPL-2.0", "# SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0", "SPDX-License-Identifier: ISC": None,
+        "Mozilla Public License 2.0": "MPL-2.0", "the BSD 3-Clause License": "BSD-3-Clause", "BSD 2-Clause License": "BSD-2-Clause",
+        "the lesser clause of the library": None}
+    files = spark.createDataFrame([(f"{k}/x", f"some words\n{text}\nmore words") for k, text in enumerate(named)], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{k}/x": name for k, name in enumerate(named.values())}

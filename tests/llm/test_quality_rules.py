@@ -48,6 +48,33 @@ def test_small_hosts_are_shrunk_towards_all_hosts(spark):
     assert verdict["tiny"].shrunk_rate < 0.9 and verdict["tiny"].n_failed == 1
 
 
+def hosts_of(spark, rows):
+    """Verdicts on hosts, from (host, documents, failures)."""
+    docs = spark.createDataFrame(rows, "site string, n int, bad int").selectExpr(
+        "site", "bad", "explode(sequence(1, n)) AS k").selectExpr(
+        "site", "k <= bad AS base_failed", "100 AS n_words", "0 AS n_symbols", "0 AS n_dup_lines", "1 AS n_lines")
+    return {r.host: r for r in judge_hosts(docs, "site").collect()}
+
+
+def test_one_document_says_little_about_its_host(spark):
+    single = hosts_of(spark, [(f"h{k}", 1, int(k % 10 < 3)) for k in range(400)])
+    assert all(r.host_kept and abs(r.shrunk_rate - 0.3) < 1e-3 for r in single.values())
+    equal = hosts_of(spark, [(f"h{k}", 10, 2) for k in range(5)])
+    assert all(abs(r.shrunk_rate - 0.2) < 1e-6 for r in equal.values())
+
+
+def test_prior_equals_the_one_that_made_the_hosts(spark):
+    # Failure rates are drawn from a beta distribution of mean 0.3 and weight 10.
+    pick = random.Random(7)
+    rows = []
+    for k in range(3000):
+        rate, n = pick.betavariate(3, 7), pick.choice([1, 3, 10, 40])
+        rows.append((f"h{k}", n, sum(pick.random() < rate for _ in range(n))))
+    found = hosts_of(spark, rows)
+    for host, n, bad in rows[:200]:
+        assert abs(found[host].shrunk_rate - (bad + 3) / (n + 10)) < 0.04
+
+
 def test_good_documents_stay_whole(spark):
     good = " ".join(f"word{k}" for k in range(60))
     rows = [(1, good, "a", "x"), (1, good, "a", "x"), (None, good, None, None), (2, "short", "a", None), (3, None, "a", None)]
