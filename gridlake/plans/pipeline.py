@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import rules
+from gridlake.functions.lineage import materialize
 from gridlake.operators import assets as asset_ops
 from gridlake.operators import events as event_ops
 from gridlake.operators import integration as integ
@@ -225,12 +226,11 @@ def gold_suite(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def silver_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    prices = layers.silver_prices(spark, data_dir)
-    weather = layers.silver_weather(spark, data_dir)
-    events = layers.silver_events(spark, data_dir)
-    assets = layers.silver_assets(spark, data_dir)
-    return {"prices": prices, "weather": weather, "events": events, "assets": assets,
-            "ops": ops_ops.silver_operations(events, assets)}
+    """All silver tables, each built once and stored for the checks that read it."""
+    tables = {"prices": layers.silver_prices(spark, data_dir), "weather": layers.silver_weather(spark, data_dir),
+              "events": layers.silver_events(spark, data_dir), "assets": layers.silver_assets(spark, data_dir)}
+    tables = {name: materialize(table) for name, table in tables.items()}
+    return tables | {"ops": materialize(ops_ops.silver_operations(tables["events"], tables["assets"]))}
 
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from gridlake.plans import pipeline
+from gridlake.plans import gold_reports, layers, pipeline
 
 
 def _statuses(report):
@@ -31,15 +31,21 @@ def test_silver_suite(spark):
     # timestamp breaks, and the check reports it.
     assert all(grains[t] == "PASS" for t in ["silver_market_prices", "silver_weather", "silver_grid_events",
                                               "silver_asset_reference"])
-    assert grains["silver_regional_operations_base"] in {"PASS", "FAIL"}
+    resent = layers.operations(spark, folder).groupBy("event_id").count().where("count > 1").count()
+    assert grains["silver_regional_operations_base"] == ("FAIL" if resent else "PASS")
     assert "FAIL" in st["referential"]  # some incidents point at unknown substations
 
 
 def test_gold_suite(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    report = pipeline.dq_gold_suite(spark, folder)
+    tables = gold_reports.gold_tables(spark, folder)
+    report = pipeline.gold_suite(tables)
     st = _statuses(report)
     assert st["row_count"] >= {"FAIL", "INFO"}
     assert st["allowed_values"] == {"PASS"} and st["grain_check"] == {"PASS"}
     assert "elevated_ge_critical" in st and "range_check" in st
-    assert report.where("check_name = 'range_check' AND status = 'FAIL'").count() >= 0
+    # Scores above their range, made up for the test, fail where nothing failed before.
+    weather = tables["gold_weather_daily"]
+    tables["gold_weather_daily"] = weather.withColumn("weather_risk_score", F.lit(12).cast(weather.schema["weather_risk_score"].dataType))
+    failed = lambda r: {(x.table_name, x.column_name) for x in r.where("check_name = 'range_check' AND status <> 'PASS'").collect()}
+    assert failed(pipeline.gold_suite(tables)) - failed(report) == {("gold_weather_daily", "weather_risk_score")}
