@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions import rules
 from gridlake.functions.columns import utc_hour_start
 from gridlake.functions.lineage import materialize
-from gridlake.operators import arbitrage, availability, capacity, forecasts, grid_state, reliability
+from gridlake.operators import arbitrage, availability, capacity, forecasts, grid_state, reliability, servicing
 from gridlake.operators import trading_hours as trading
 from gridlake.operators.assets import add_classes, clean_substations
 from gridlake.plans import layers
@@ -83,3 +83,9 @@ def substation_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month in which every substation was in service."""
     interruptions = reliability.supply_interruptions(layers.cleaned_events(spark, data_dir))
     return availability.substation_availability(interruptions, materialize(clean_substations(raw.load(spark, data_dir, "substations"))))
+
+
+def equipment_service_plan(spark: SparkSession, data_dir: str, planned_on: str = "2024-04-01") -> DataFrame:
+    """When each installed unit is due, how far it is overdue, and what failed around it since its last service."""
+    return servicing.service_plan(raw.load_as_delivered(spark, data_dir, "equipment"), raw.load_as_delivered(spark, data_dir, "equipment_types"),
+                                  layers.cleaned_events(spark, data_dir), planned_on)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridlake.plans.cleaning_sql import CLEAN_PRICES_CTE, silver_assets_cte
+from gridlake.plans.cleaning_sql import CLEAN_EVENTS_CTE, CLEAN_PRICES_CTE, silver_assets_cte
 
 # Local hours of each zone, with the dates on which they had the date's lowest or highest price.
 TRADING_HOURS_SQL = f"""
@@ -30,3 +30,18 @@ SELECT substation_id, capacity_mva, intervals, mean AS avg_load_mw, peak AS peak
        mean / nullif(peak, 0) AS load_factor, capacity_mva - peak AS headroom_mw,
        CASE WHEN capacity_mva IS NOT NULL THEN over END AS overloaded_intervals
 FROM totals t"""
+
+# Service dates of installed units, and incidents at their substation since the last service.
+EQUIPMENT_SERVICE_PLAN_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+units AS (SELECT DISTINCT e.*, t.* EXCLUDE (equipment_type_code), coalesce(last_service_on, installed_on) AS serviced
+          FROM equipment e LEFT JOIN equipment_types t ON upper(trim(e.equipment_type_code)) = upper(trim(t.equipment_type_code))),
+plan AS (SELECT *, (serviced + to_months(maintenance_frequency_months))::DATE AS next_service_on,
+                (installed_on + to_years(typical_lifespan_years))::DATE AS end_of_life_on FROM units)
+SELECT equipment_id, p.substation_id, equipment_type_name, next_service_on,
+       CASE WHEN next_service_on IS NOT NULL THEN greatest(DATE '2024-04-01' - next_service_on, 0)::INTEGER END AS days_overdue,
+       end_of_life_on, end_of_life_on < DATE '2024-04-01' AS past_lifespan,
+       CASE WHEN serviced IS NOT NULL THEN count(DISTINCT event_id) END AS incidents_since_service
+FROM plan p LEFT JOIN clean_events c ON upper(trim(c.substation_id)) = upper(trim(p.substation_id))
+                                     AND timezone('UTC', c."timestamp")::DATE > serviced
+GROUP BY equipment_id, p.substation_id, equipment_type_name, next_service_on, end_of_life_on, serviced"""

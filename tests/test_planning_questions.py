@@ -15,12 +15,13 @@ from gridlake.plans import grid_questions, grid_questions_sql
 from gridlake.sources import tables, tables_sql
 from tests.compare import assert_same
 
-LOOKUPS = ["market_zones", "substation_load", "equipment_types", "facility_types"]
+LOOKUPS = ["market_zones", "substation_load", "equipment_types", "facility_types", "equipment"]
 
 
 @pytest.mark.parametrize("job, sql", [
     (grid_questions.trading_hours, grid_questions_sql.TRADING_HOURS_SQL),
     (grid_questions.capacity_headroom, grid_questions_sql.CAPACITY_HEADROOM_SQL),
+    (grid_questions.equipment_service_plan, grid_questions_sql.EQUIPMENT_SERVICE_PLAN_SQL),
     (tables.equipment_facility_load, tables_sql.EQUIPMENT_FACILITY_LOAD_SQL)])
 def test_jobs_equal_their_sql(spark, dataset, job, sql):
     folder, con = dataset
