incident_grid_state: shuffle readings by place and time once

Symptom: the query wrote 425 MB and read 569 MB of shuffle data for 0.08 GB of input (3.25 million rows).
Evidence: all readings were grouped by substation and chunk of time twice, for the running totals (149 MB) and for the last reading of each chunk (75 MB), and then every chunk, with or without incidents, was joined (38 MB).
Fix: both parts now use the same shuffled rows, which carry plain columns; the state is worked out after the shuffle, and only chunks with incidents get a reading carried into them. Repeated readings are dropped by an explicit aggregate, since Spark does not reuse a shuffle that follows dropDuplicates.
Effect: at 1 GB of input CPU 674 -> 692 s, shuffle 4.32 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 338 MB; at 6 GB of input CPU 2943 -> 2838 s, shuffle 27.94 -> 17.93 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 689 -> 619 s, shuffle 4.13 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 570 -> 338 MB.

@@ -14,20 +14,20 @@ CHUNK_MICROS = 24 * HOUR_MICROS
 
 
 def _timeline(incidents: DataFrame, readings: DataFrame, chunk_micros: int) -> DataFrame:
-    """Incidents and readings by substation and chunk of time. Readings of a chunk's last hour also
-    stand in the next chunk, marked ``again``."""
+    """Incidents and readings, each in the partition of its substation and chunk of time. Readings
+    of a chunk's last hour also stand in the next chunk."""
+    place = {"substation": normalized_substation_id("substation_id"), "micros": F.unix_micros("timestamp")}
     chunk = F.floor(F.col("micros") / chunk_micros)
-    state = F.struct("micros", "reading_id", F.col("timestamp").alias("reading_ts"), "voltage_kv", "frequency_hz",
-                     grid_stability("frequency_hz", "voltage_kv", "nominal_voltage_kv").alias("grid_state"))
-    measured = (readings.withColumns({"substation": normalized_substation_id("substation_id"), "micros": F.unix_micros("timestamp")})
-                .where("substation IS NOT NULL AND micros IS NOT NULL").select("substation", "micros", state.alias("reading")))
     nearby = F.array(chunk, F.floor((F.col("micros") + HOUR_MICROS - 1) / chunk_micros))
-    measured = (measured.withColumn("chunk", F.explode(F.array_distinct(nearby)))
-                .withColumn("again", F.col("chunk") != chunk))
-    happened = incidents.select(
-        normalized_substation_id("substation_id").alias("substation"), F.unix_micros("timestamp").alias("micros"),
-        F.struct("event_id", "timestamp", "substation_id").alias("incident")).withColumns({"chunk": chunk, "again": F.lit(False)})
-    return measured.unionByName(happened, allowMissingColumns=True)
+    measured = readings.withColumns(place).where("substation IS NOT NULL AND micros IS NOT NULL").select(
+        "substation", F.explode(F.array_distinct(nearby)).alias("chunk"), "micros", "reading_id", "voltage_kv", "nominal_voltage_kv", "frequency_hz")
+    happened = incidents.withColumns(place).where("substation IS NOT NULL").select(
+        "substation", chunk.alias("chunk"), "micros", F.struct("event_id", "timestamp", "substation_id").alias("incident"))
+    # What a reading says about the grid is worked out after this shuffle, which so carries narrow rows.
+    rows = measured.unionByName(happened, allowMissingColumns=True).repartition("substation", "chunk")
+    reading = F.struct("micros", "reading_id", "voltage_kv", "frequency_hz",
+                       grid_stability("frequency_hz", "voltage_kv", "nominal_voltage_kv").alias("grid_state"))
+    return rows.select("substation", "chunk", "micros", "incident", F.when(F.col("incident").isNull(), reading).alias("reading"))
 
 
 def incident_grid_state(incidents: DataFrame, readings: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
@@ -39,9 +39,10 @@ def incident_grid_state(incidents: DataFrame, readings: DataFrame, chunk_micros:
 
     Rows are cut into chunks of time, so a busy substation is spread over tasks. Running totals
     answer both questions within a chunk in one pass. The last reading before a chunk is carried
-    into it from a small table with one row per substation and chunk."""
+    into it from a small table with one row per substation and chunk. Both are made from the same
+    shuffled rows, and only chunks with incidents get a reading carried into them."""
     known = F.col("substation_id").isNotNull()
-    rows = _timeline(incidents.where(known), readings, chunk_micros)
+    rows = _timeline(incidents, readings, chunk_micros)
     by_chunk = Window.partitionBy("substation", "chunk").orderBy("micros")
     so_far, hour_ago = by_chunk.rangeBetween(Window.unboundedPreceding, 0), by_chunk.rangeBetween(Window.unboundedPreceding, -HOUR_MICROS)
     unstable = F.count_if(F.col("reading.grid_state").isin("warning", "critical"))
@@ -52,11 +53,11 @@ def incident_grid_state(incidents: DataFrame, readings: DataFrame, chunk_micros:
     placed = rows.withColumns({"latest": F.max("reading").over(so_far), "readings_1h": last_hour(F.count("reading")),
                                "unstable_readings_1h": last_hour(unstable)}).where("incident IS NOT NULL")
     earlier = Window.partitionBy("substation").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy("substation", "chunk").agg(F.max(F.when(~F.col("again"), F.col("reading"))).alias("last"))
-               .select("substation", "chunk", F.max("last").over(earlier).alias("carried")))
+    carried = (rows.groupBy("substation", "chunk").agg(F.max("reading").alias("last"), F.count("incident").alias("incidents"))
+               .withColumn("carried", F.max("last").over(earlier)).where("incidents > 0").select("substation", "chunk", "carried"))
     found = placed.join(carried, ["substation", "chunk"], "left").withColumn("state", F.coalesce("latest", "carried"))
     elapsed = (F.col("micros") - F.col("state.micros")) / 1_000_000
-    result = found.select("incident.*", "state.reading_id", "state.reading_ts", elapsed.alias("seconds_since_reading"),
+    result = found.select("incident.*", "state.reading_id", F.timestamp_micros("state.micros").alias("reading_ts"), elapsed.alias("seconds_since_reading"),
                           "state.voltage_kv", "state.frequency_hz", "state.grid_state", "readings_1h", "unstable_readings_1h")
     nowhere = incidents.where(~known).select("event_id", "timestamp", "substation_id", F.lit(0).cast("long").alias("readings_1h"),
                                              F.lit(0).cast("long").alias("unstable_readings_1h"))

@@ -19,8 +19,11 @@ C = F.col
 
 
 def unique_readings(telemetry: DataFrame) -> DataFrame:
-    """One row per reading_id (copies of a reading are identical)."""
-    return telemetry.dropDuplicates(["reading_id"])
+    """One row per reading_id (copies of a reading are identical).
+
+    The same as ``dropDuplicates``, but Spark can reuse what follows in two branches of a plan."""
+    rest = [F.first(c).alias(c) for c in telemetry.columns if c != "reading_id"]
+    return telemetry.groupBy("reading_id").agg(*rest).select(telemetry.columns)
 
 
 def _daily(df: DataFrame, *extra) -> list:

@@ -47,6 +47,17 @@ def test_state_at_incidents_equals_a_plain_search(spark, chunk_hours):
     assert sorted(map(utc, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_state_at_incidents_without_ids_times_or_readings(spark):
+    incidents = spark.createDataFrame([("a", START, "S1"), ("a", START, "S1"), ("b", None, "S1"), ("c", START, None), ("d", START, "")],
+                                      "event_id string, timestamp timestamp, substation_id string")
+    readings = spark.createDataFrame([(None, START, "S1", None, 0.0, 50.0), (None, None, "S1", 1.0, 1.0, 50.0), (7, START, None, 1.0, 1.0, 50.0)],
+                                     "reading_id long, timestamp timestamp, substation_id string, voltage_kv double, nominal_voltage_kv double, frequency_hz double")
+    found = lambda rows: sorted((r.event_id, r.reading_ts is not None, r.grid_state, r.readings_1h) for r in incident_grid_state(incidents, rows).collect())
+    assert found(readings) == [("a", True, "unknown", 1), ("a", True, "unknown", 1), ("b", False, None, 0), ("c", False, None, 0), ("d", False, None, 0)]
+    assert found(readings.where("false")) == [(name, False, None, 0) for name in "aabcd"]
+    assert incident_grid_state(incidents.where("false"), readings).isEmpty()
+
+
 def test_arbitrage_of_one_zone(spark):
     hour, sent = (lambda h: START + timedelta(hours=h)), START
     rows = [(hour(0), "se1", 10.0, " DA", 5.0, sent), (hour(0), "SE1 ", 14.0, "intra-day", 3.0, sent),

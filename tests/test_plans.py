@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from gridlake.plans import feeds, gold, gold_reports, insights, operations_reports, pipeline, quality, telemetry
+from gridlake.plans import feeds, gold, gold_reports, grid_questions, insights, operations_reports, pipeline, quality, telemetry
 
 JOBS = {
     "gold_market_daily": gold.compute_market_daily,
@@ -71,3 +71,20 @@ def test_fact_windows_are_partitioned(spark):
                 assert "__day" in line, f"unbounded rank window: {line.strip()}"
             else:
                 assert "__chunk" in line, f"unchunked window: {line.strip()}"
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans show reused shuffles only where adaptive execution doesn't decide on them later."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_readings_are_placed_in_time_once(spark, fixed_plans):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(grid_questions.incident_grid_state(spark, folder)).splitlines()
+    rows = [line for line in plan if "Exchange" in line and "reading_id" in line and "chunk" in line]
+    by_chunk = [line for line in plan if " Exchange hashpartitioning(substation#" in line and "chunk#" in line]
+    assert len(rows) == 1 and "ReusedExchange" in rows[0], "running totals and carried readings share a shuffle"
+    assert len(by_chunk) == 2, "one shuffle of all rows, one of the carried readings"
