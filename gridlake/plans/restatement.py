@@ -25,6 +25,8 @@ from gridlake.streaming.ingest import register_table
 
 DAY = "event_day"
 GRAIN = [DAY, "region", "severity_band"]
+# Columns of an incident that its daily summary is made from.
+SUMMARISED = [*EVENT_KEYS, "event_type", "region", "duration_minutes", "affected_customers", "severity"]
 FIGURES = {"incident_count": "incidents", "total_duration_minutes": "duration_minutes", "total_customers_affected": "customers"}
 
 
@@ -47,6 +49,12 @@ def write_days(df: DataFrame, path: str, days: DataFrame) -> None:
         df.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={row[DAY]}")
 
 
+def summarise(versions: DataFrame) -> DataFrame:
+    """The daily summary of incidents that have one version each. As no version has to be chosen any
+    more, cleaning them needs no other columns than the summary, and shuffles only these."""
+    return incident_daily(clean_events(versions.select(SUMMARISED)))
+
+
 def apply_delivery(spark: SparkSession, folder: str, delivery: DataFrame) -> DataFrame:
     """Merge raw incidents into the tables under ``folder``, and return the figures of the affected days before and after.
 
@@ -54,7 +62,7 @@ def apply_delivery(spark: SparkSession, folder: str, delivery: DataFrame) -> Dat
     new = materialize(delivery.where("event_id IS NOT NULL AND timestamp IS NOT NULL").withColumn(DAY, utc_date("timestamp")))
     days = materialize(new.select(DAY).distinct())  # calendar days: few, however large the delivery
     versions = materialize(keep_latest(read_days(spark, f"{folder}/versions", days, new).unionByName(new), EVENT_KEYS))
-    summary = incident_daily(clean_events(versions.drop(DAY)))
+    summary = summarise(versions)
     before = materialize(read_days(spark, f"{folder}/daily", days, summary))
     after = materialize(summary)
     write_days(versions, f"{folder}/versions", days)

@@ -6,8 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from gridlake.plans.gold import compute_incident_daily
-from gridlake.plans.restatement import apply_delivery, incident_restatement, restated_figures
+from gridlake.operators.events import clean_events
+from gridlake.plans.gold import compute_incident_daily, incident_daily
+from gridlake.plans.restatement import apply_delivery, incident_restatement, restated_figures, summarise
 from gridlake.sources import raw
 
 
@@ -42,6 +43,27 @@ def test_only_changed_days_are_written(spark, tmp_path):
     assert sorted((r.event_day.day, r.total_duration_minutes) for r in stored.collect()) == [(1, 10), (2, 25)]
 
 
+def test_summary_shuffles_only_what_it_reads(spark):
+    plan = summarise(spark.createDataFrame([], raw.GRID_EVENTS))._jdf.queryExecution().executedPlan().toString()
+    assert "duration_minutes" in plan
+    cleaning = [line for line in plan.splitlines() if "partial_min(struct(" in line]
+    assert cleaning and not any(c in line for line in cleaning for c in ("substation_id", "source_system", "last_updated_ts", "_rescued_data"))
+
+
+def test_odd_and_repeated_incidents(spark, tmp_path):
+    day, sent = datetime(2024, 1, 1, 12, tzinfo=timezone.utc), datetime(2024, 1, 5, tzinfo=timezone.utc)
+    rows = [("a", day, "fault", "S1", "Oslo", 10, 50, "low", "x", sent, None), ("a", day, "fault", "S2", "Oslo", 10, 50, "high", "x", sent, None),
+            ("a", day, "fault", "S2", "Bergen", 20, 50, "low", "y", None, None), ("b", day, None, None, None, 30, 5, None, None, None, None),
+            ("c", day, "fault", "S1", "", None, 5, "low", "x", sent, None), ("d", None, "fault", "S1", "Oslo", 5, 5, "low", "x", sent, None),
+            (None, day, "fault", "S1", "Oslo", 5, 5, "low", "x", sent, None)]
+    events = spark.createDataFrame(rows * 2, raw.GRID_EVENTS)
+    expected = incident_daily(clean_events(events))
+    assert expected.count() == 2
+    for delivery in (events, events.where("event_id = 'a'"), events.where("false")):
+        apply_delivery(spark, str(tmp_path), delivery)
+        assert same_rows(expected, spark.read.parquet(f"{tmp_path}/daily"))
+
+
 def test_published_figures_that_changed(spark, dataset):
     data_dir, _ = dataset
     rows = incident_restatement(spark, data_dir)
